@@ -237,3 +237,41 @@ def source_manifest(raw: DataFrame) -> DataFrame:
         F.count_distinct("person_id").alias("people"), F.count_distinct("door_id").alias("doors"),
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
     return per.unionByName(total.select(F.lit(None).cast("string").alias("source_file"), "*"))
+
+
+# Text timestamp formats of vendor exports, tried in order.
+TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyyMMdd HHmmss",
+                     "MM/dd/yyyy hh:mm:ss a", "dd/MM/yyyy HH:mm"]
+
+
+def parse_timestamp(text: Column) -> Column:
+    """Wall-clock timestamp from the first format that parses; null when none does."""
+    t = F.trim(text)
+    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in TIMESTAMP_FORMATS])
+
+
+def normalize_result(result: Column) -> Column:
+    """Vendor result words onto the enum: 'Access ' removed, success/true/1 → Granted, fail/false/0 → Denied."""
+    r = F.replace(result, F.lit("Access "), F.lit(""))
+    low = F.lower(F.trim(r))
+    return F.when(low.isin("granted", "success", "true", "1"), "Granted") \
+        .when(low.isin("denied", "fail", "failed", "false", "0"), "Denied") \
+        .when(low == "timeout", "Timeout").when(low == "error", "Error").otherwise(r)
+
+
+def normalize_combined(combined: DataFrame) -> DataFrame:
+    """Combined upload rows → raw event rows: parsed time, normalised result, an id per source row.
+
+    The id is a digest of the upload and row number, so re-running the job
+    gives the same ids and a re-upload under another name stays a separate source.
+    """
+    eid = F.concat(F.lit("up-"), F.substring(F.sha2(F.concat_ws(":", F.col("upload_id").cast("string"),
+                                                                 F.col("row_number").cast("string")), 256), 1, 24))
+    blank = F.when(F.trim(F.col("person_id")) == "", None).otherwise(F.col("person_id"))
+    return combined.select(
+        eid.alias("event_id"), parse_timestamp(F.col("timestamp_text")).alias("timestamp"), blank.alias("person_id"),
+        "door_id", F.lit(None).cast("string").alias("badge_id"), normalize_result(F.col("access_result"))
+        .alias("access_result"), F.lit(None).cast("string").alias("badge_status"),
+        F.lit(None).cast("double").alias("door_held_open_time"), F.lit(None).cast("boolean").alias("entry_without_badge"),
+        F.lit(None).cast("string").alias("device_status"), F.lit(None).cast("string").alias("raw_data"),
+        "source_file", F.col("processed_at").alias("ingested_at"))
