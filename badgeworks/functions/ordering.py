@@ -74,3 +74,40 @@ def with_sequence(df: DataFrame, key: str, order: tuple[str, str] = ("timestamp"
 def gap_seconds(prev: str = "prev_timestamp", cur: str = "timestamp"):
     """Fractional seconds from the previous row, null for a key's first row."""
     return (E.micros(cur) - E.micros(prev)) / 1e6
+
+
+def sessionized(df: DataFrame, key: str, gap_us: int, order: tuple[str, str] = ("timestamp", "event_id"),
+                counted: tuple[str, ...] = ()) -> DataFrame:
+    """Number the sessions of each key: a row starts one when its gap to the key's previous row
+    is strictly over `gap_us` microseconds (the key's first row always does).
+
+    Adds `run` (session number from 1) and `run_<c>` (running count of the
+    boolean column c, the row included) for each name in `counted`. One window
+    pass over (key, date) partitions, a per-day summary that shares their
+    partitioning, and one window over the key's active days.
+    """
+    ts, tie = order
+    rows = df.where(F.col(key).isNotNull()).withColumn("_day", E.event_date(ts))
+    w = Window.partitionBy(key, "_day").orderBy(ts, tie)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = E.micros(ts) - E.micros(F.lag(ts).over(w))
+    rows = rows.withColumn("_flag", F.coalesce((gap > F.lit(gap_us)).cast("long"), F.lit(0)))
+    rows = rows.withColumn("_local", F.sum("_flag").over(running))
+    for c in counted:
+        rows = rows.withColumn(f"_l_{c}", F.sum(F.col(c).cast("long")).over(running))
+    day = rows.groupBy(key, "_day").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_flag").alias("_lt"),
+        *[F.sum(F.col(c).cast("long")).alias(f"_t_{c}") for c in counted])
+    dw = Window.partitionBy(key).orderBy("_day")  # one row per active day of the key
+    before = dw.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(dw)
+    day = day.withColumn("_ff", F.when(prev_last.isNull(), F.lit(1)).otherwise(
+        ((E.micros("_first") - E.micros(prev_last)) > F.lit(gap_us)).cast("int")).cast("long"))
+    day = day.withColumn("_off", F.coalesce(F.sum(F.col("_lt") + F.col("_ff")).over(before), F.lit(0)))
+    for c in counted:
+        day = day.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)))
+    day = day.select(key, "_day", "_ff", "_off", *[f"_o_{c}" for c in counted])
+    out = rows.join(day, [key, "_day"]).withColumn("run", F.col("_off") + F.col("_ff") + F.col("_local"))
+    for c in counted:
+        out = out.withColumn(f"run_{c}", F.col(f"_o_{c}") + F.col(f"_l_{c}")).drop(f"_l_{c}", f"_o_{c}")
+    return out.drop("_day", "_flag", "_local", "_ff", "_off")

@@ -61,12 +61,15 @@ def entropy_bits(p: Column) -> Column:
 
 
 def ks_pvalue(lam: Column, terms: int = 100) -> Column:
-    """Limiting Kolmogorov distribution: 2·Σ(−1)^(j−1)·exp(−2j²λ²), clamped to 0–1, 1 for λ < 0.2."""
-    s = None
-    for j in range(1, terms + 1):
-        term = F.lit(2.0 * (1 if j % 2 == 1 else -1)) * F.exp(F.lit(-2.0 * j * j) * lam * lam)
-        s = term if s is None else s + term
-    return F.when(lam < 0.2, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), s)))
+    """Limiting Kolmogorov distribution: 2·Σ(−1)^(j−1)·exp(−2j²λ²), clamped to 0–1, 1 for λ < 0.2.
+
+    The series is one higher-order `aggregate` over j = 1…terms, so the
+    expression stays small enough for whole-stage code generation.
+    """
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0),
+        lambda acc, j: acc + F.when(j % 2 == 1, F.lit(2.0)).otherwise(F.lit(-2.0)) * F.exp(-2.0 * j * j * lam * lam))
+    return F.when(lam < 0.2, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), series)))
 
 
 LOG2_24 = math.log2(24)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
-from badgeworks.functions.ordering import with_previous, with_sequence
+from badgeworks.functions.ordering import sessionized
 from badgeworks.functions.stats import LOG2_7, LOG2_24, ks_pvalue, quantiles, with_scalars
 from badgeworks.operators.queries import span_days
 from badgeworks.session import checkpoint_dir
@@ -232,11 +232,9 @@ def sessionize(ev: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
 def session_events(ev: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Events of non-null persons with `run` (their session number) and `run_has_door`
     (running count of the person's events with a door)."""
-    rows = with_previous(_persons(ev).select(PERSON, "timestamp", "event_id", "door_id"), PERSON, [])
-    gap_us = E.micros("timestamp") - E.micros("prev_timestamp")
-    rows = rows.withColumn("_start", F.col("prev_timestamp").isNull() | (gap_us > F.lit(int(gap_minutes * 60e6))))
-    rows = rows.withColumn("has_door", F.col("door_id").isNotNull())
-    return with_sequence(rows, PERSON, start_flag="_start", counted=("has_door",))
+    rows = _persons(ev).select(PERSON, "timestamp", "event_id", "door_id") \
+        .withColumn("has_door", F.col("door_id").isNotNull())
+    return sessionized(rows, PERSON, int(gap_minutes * 60e6), counted=("has_door",))
 
 
 def common_sequences(ev: DataFrame, k: int = 10) -> DataFrame:
@@ -323,30 +321,29 @@ def temporal_diversity(ev: DataFrame) -> DataFrame:
 def unusual_hours_test(ev: DataFrame, alpha: float = 0.05, min_events: int = 5) -> DataFrame:
     """Two-sample Kolmogorov–Smirnov test of each person's hours against all events.
 
-    Both distributions are 24-bin histograms, so each person's statistic is
-    computed from two 24-element arrays with higher-order functions.
+    Both distributions are 24-bin histograms: each tested person becomes 24
+    (person, hour) rows, whose running shares are compared with the broadcast
+    cumulative shares of all events.
     """
-    hours = F.sequence(F.lit(0), F.lit(23))
-    allh = ev.groupBy(E.hour().alias("h")).agg(F.count(F.lit(1)).alias("c")) \
-        .agg(F.map_from_entries(F.collect_list(F.struct("h", "c"))).alias("am"), F.sum("c").alias("m"))
-    ph = _persons(ev).groupBy(PERSON, E.hour().alias("h")).agg(F.count(F.lit(1)).alias("c")) \
-        .groupBy(PERSON).agg(F.map_from_entries(F.collect_list(F.struct("h", "c"))).alias("pm"),
-                             F.sum("c").alias("n"))
-    ph = with_scalars(ph.where(F.col("n") >= min_events), allh)
-
-    def cum(mp: str, total: str) -> Column:
-        return F.transform(hours, lambda h: F.aggregate(
-            F.sequence(F.lit(0), h), F.lit(0).cast("long"),
-            lambda acc, i: acc + F.coalesce(F.element_at(F.col(mp), i), F.lit(0)).cast("long")) / F.col(total))
-
-    ph = ph.withColumn("fp", cum("pm", "n")).withColumn("fa", cum("am", "m"))
-    d = F.array_max(F.transform(hours, lambda i: F.abs(F.col("fp")[i] - F.col("fa")[i])))
-    ph = ph.withColumn("d_stat", d)
-    n, m = F.col("n").cast("double"), F.col("m").cast("double")
-    lam = F.col("d_stat") * F.sqrt(n * m / (n + m))
-    ph = ph.withColumn("p_value", ks_pvalue(lam))
-    return ph.select(PERSON, F.col("n").cast("bigint").alias("events"), "d_stat", "p_value",
-                     (F.col("p_value") < alpha).alias("unusual"))
+    hours = ev.groupBy(E.hour().alias("h")).agg(F.count(F.lit(1)).alias("c"))
+    cum_all = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # 24 rows
+    fa = hours.select("h", F.sum("c").over(cum_all).alias("ca"), F.sum("c").over(Window.partitionBy(F.lit(1)))
+                      .alias("m"))
+    grid = ev.sparkSession.range(24).select(F.col("id").cast("int").alias("h"))
+    fa = grid.join(fa, "h", "left")
+    fa = fa.select("h", F.max("ca").over(cum_all).alias("ca"), F.max("m").over(Window.partitionBy(F.lit(1))).alias("m"))
+    ph = _persons(ev).groupBy(PERSON, E.hour().alias("h")).agg(F.count(F.lit(1)).alias("c"))
+    n = ph.groupBy(PERSON).agg(F.sum("c").alias("n")).where(F.col("n") >= min_events)
+    cells = n.crossJoin(F.broadcast(grid)).join(ph, [PERSON, "h"], "left").fillna(0, ["c"])
+    run = Window.partitionBy(PERSON).orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn("cp", F.sum("c").over(run)).join(F.broadcast(fa), "h")
+    d = cells.groupBy(PERSON, "n", "m").agg(
+        F.max(F.abs(F.col("cp") / F.col("n") - F.col("ca") / F.col("m"))).alias("d_stat"))
+    nn, m = F.col("n").cast("double"), F.col("m").cast("double")
+    lam = F.col("d_stat") * F.sqrt(nn * m / (nn + m))
+    d = d.withColumn("p_value", ks_pvalue(lam))
+    return d.select(PERSON, F.col("n").cast("bigint").alias("events"), "d_stat", "p_value",
+                    (F.col("p_value") < alpha).alias("unusual"))
 
 
 def failure_outliers(ev: DataFrame) -> DataFrame:
