@@ -166,8 +166,7 @@ def behavior_type(ev: DataFrame) -> DataFrame:
                     typ.alias("type"), conf.alias("confidence"))
 
 
-def segment_people(ev: DataFrame) -> DataFrame:
-    """Power, security-risk, regular, irregular and occasional users."""
+def _segments(ev: DataFrame) -> DataFrame:
     b = _person_base(ev).join(person_daily_cv(ev), PERSON)
     q = quantiles(b, "events", {"q80": 0.8, "q20": 0.2})
     b = with_scalars(b, q)
@@ -180,10 +179,15 @@ def segment_people(ev: DataFrame) -> DataFrame:
                     F.col("granted").alias("_granted"))
 
 
+def segment_people(ev: DataFrame) -> DataFrame:
+    """Power, security-risk, regular, irregular and occasional users."""
+    return _segments(ev).drop("_granted")
+
+
 def segment_summary(ev: DataFrame) -> DataFrame:
     """People, events, success and share per segment, the dominant one and how evenly people spread."""
     spark = ev.sparkSession
-    s = segment_people(ev)
+    s = _segments(ev)
     g = s.groupBy("segment").agg(F.count(F.lit(1)).alias("people"), F.sum("events").alias("events"),
                                  F.sum("_granted").alias("granted"))
     names = spark.createDataFrame([(n,) for n in SEGMENTS], "segment string")
