@@ -47,6 +47,41 @@ def daily_volume_outliers(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame
                     F.least(F.lit(0.99), F.col("z") / 4).alias("confidence"))
 
 
+def daily_volume_bands(ev: DataFrame, preset: str = "trend") -> DataFrame:
+    """Other presets of the daily volume detector, on the sample sd.
+
+    `trend`: z > 2.5, marked 'high' above the mean and 'low' below it.
+    `chart`: needs more than 3 dates; z > 2, with the mean ± 2 sd band.
+    """
+    d = ev.groupBy(E.event_date().alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
+    if preset == "chart":
+        z = _zscored(d, "events", pop=False, min_rows=3).where(F.col("z") > 2)
+    else:
+        z = _zscored(d, "events", pop=False).where(F.col("z") > 2.5)
+    return z.select("event_date", "events", "z",
+                    F.when(F.col("events") > F.col("_mean"), "high").otherwise("low").alias("direction"),
+                    (F.col("_mean") - 2 * F.col("_sd")).alias("lower_band"),
+                    (F.col("_mean") + 2 * F.col("_sd")).alias("upper_band"))
+
+
+def person_volume_bands(ev: DataFrame) -> DataFrame:
+    """Chart preset of the per-person volume detector: more than 3 people, z (sample sd) > 2.5."""
+    p = ev.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(F.count(F.lit(1)).alias("events"))
+    z = _zscored(p, "events", pop=False, min_rows=3).where(F.col("z") > 2.5)
+    return z.select("person_id", "events", "z")
+
+
+def sparse_hourly_outliers(ev: DataFrame) -> DataFrame:
+    """Sparse preset of the hourly detector over active clock hours: needs at least 3 hours; count >
+    mean + 2 sd → 'high' above 1.5 × that bound, else 'medium'."""
+    h = ev.groupBy(E.hour_start().alias("hour_start")).agg(F.count(F.lit(1)).alias("events"))
+    st = h.agg(F.avg("events").alias("_mean"), F.stddev_samp("events").alias("_sd"), F.count(F.lit(1)).alias("_n"))
+    bound = F.col("_mean") + 2 * F.col("_sd")
+    h = with_scalars(h, st).where((F.col("_n") >= 3) & (F.col("events") > bound))
+    return h.select("hour_start", "events", F.when(F.col("events") > 1.5 * bound, "high").otherwise("medium")
+                    .alias("severity"))
+
+
 def success_rate_drops(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame:
     """Dates whose success rate is a low z-score outlier below 0.8."""
     d = ev.groupBy(E.event_date().alias("event_date")).agg(E.rate(E.is_granted()).alias("success_rate"))

@@ -61,6 +61,19 @@ def find_people(people: DataFrame, department: str | None = None, offset: int =
         .select("person_id", "name", "department", "clearance_level", "is_visitor", "created_at")
 
 
+def find_doors(doors: DataFrame, door_id: str | None = None, facility_id: str | None = None,
+               critical: bool | None = None, offset: int = 0, limit: int = 50) -> DataFrame:
+    """One page of the door register by id, facility or criticality."""
+    d = doors
+    if door_id is not None:
+        d = d.where(F.col("door_id") == door_id)
+    if facility_id is not None:
+        d = d.where(F.col("facility_id") == facility_id)
+    if critical is not None:
+        d = d.where(F.col("is_critical").eqNullSafe(critical))
+    return d.orderBy(F.asc_nulls_last("door_id")).offset(offset).limit(limit)
+
+
 def _totals(ev: DataFrame) -> DataFrame:
     return ev.agg(
         F.count(F.lit(1)).alias("events"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.operators import doors, mapping
+from badgeworks.session import scratch_path
 from badgeworks.sources import uploads as U
 from badgeworks.tables import load
 
@@ -98,6 +99,10 @@ def suggestion_summary(spark: SparkSession, root: str) -> DataFrame:
 def header_model(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes field prediction for every upload header, trained on the confirmed mappings."""
     classes, weights = mapping.train_header_model(load(spark, root, "mapping_history"))
+    model = scratch_path(spark, "header-model")
+    classes.write.mode("overwrite").parquet(model + "/classes")
+    weights.write.mode("overwrite").parquet(model + "/weights")
+    classes, weights = spark.read.parquet(model + "/classes"), spark.read.parquet(model + "/weights")
     return mapping.predict_headers(U.upload_headers(_uploads(spark, root)), classes, weights)
 
 

@@ -71,3 +71,14 @@ def test_canonical_ids_unique_and_fresh(spark, ev):
     assert gen and not (set(gen) & src)
     assert raw.where("timestamp is null").count() > 0
     assert ev.where("timestamp is null").count() == 0
+
+
+def test_apply_mapping_rules(spark):
+    from badgeworks.operators.mapping import apply_mapping
+    df = spark.createDataFrame([("2024-01-01", "E1", "T1", "lobby", "Access Granted")],
+                               "Timestamp string, `Person ID` string, `Token ID` string, `Device name` string, "
+                               "`Access result` string")
+    assert apply_mapping(df).columns == ["timestamp", "person_id", "token_id", "door_id", "access_result"]
+    assert apply_mapping(df, learned={"Device name": "door"}).columns[3] == "door"
+    with pytest.raises(ValueError):
+        apply_mapping(df, manual={"Nope": "timestamp"})
