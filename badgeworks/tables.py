@@ -45,7 +45,25 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+EVENT_STORE = "event_store"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def canonical(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned, de-duplicated event table `ev` of the folder `root`."""
+    """The cleaned, de-duplicated event table `ev` of the folder `root`.
+
+    When the folder holds a stored event table (`event_store`, written by the
+    ingest jobs and partitioned by event date) reports read it, so each scan
+    reads only the columns and date partitions a report needs. Otherwise the
+    raw feed is cleaned on the fly, which reads every event column once.
+    """
+    store = os.path.join(root, EVENT_STORE)
+    if _exists(spark, store):
+        return spark.read.parquet(store).select(*EVENT_COLUMNS)
     from badgeworks.operators.clean import canonical_events
     return canonical_events(load(spark, root, "access_events"))
