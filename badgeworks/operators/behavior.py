@@ -269,7 +269,8 @@ def common_sequences(ev: DataFrame, k: int = 10) -> DataFrame:
     # Candidates: every path tied with the k-th count, so the text tie-break stays exact.
     kth = reps.orderBy(F.desc("sessions")).limit(k).agg(F.min("sessions").alias("_kth"))
     cand = with_scalars(reps, kth).where(F.col("sessions") >= F.col("_kth")).select(PERSON, "sess", "sessions")
-    cand_doors = doors.join(F.broadcast(cand), [PERSON, "sess"])
+    # Ties at the k-th count can be many, so the candidate set is joined without a broadcast hint.
+    cand_doors = doors.join(cand, [PERSON, "sess"])
     arrays = cand_doors.groupBy(PERSON, "sess").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "door_id"))), lambda s: s["door_id"]).alias("path"))
     arrays = cand.join(arrays, [PERSON, "sess"], "left") \

@@ -29,13 +29,13 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+    if hasattr(v, "asDict"):  # a struct compares as its sorted (field, value) pairs, like a map
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         items = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in items)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):

@@ -3,11 +3,11 @@
 import pytest
 
 from badgeworks import sql
-from badgeworks.plans import events, registers
+from badgeworks.plans import doors, events, registers, uploads
 from tests.oracle import assert_same, duck
 
-JOBS = {**{n: getattr(events, n) for n in dir(events) if not n.startswith("_")},
-        **{n: getattr(registers, n) for n in dir(registers) if not n.startswith("_")}}
+JOBS = {n: getattr(m, n) for m in (events, registers, uploads, doors) for n in dir(m)
+        if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__}
 NAMES = [n for n in sql.names() if n in JOBS]
 
 
