@@ -65,6 +65,19 @@ def suite(ev: DataFrame, sensitivity: float = 0.95, include_learned: bool = True
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def enhanced_suite(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame:
+    """The lighter suite: dense hourly outliers, repeated rapid attempts and the first two event rules."""
+    f = A.as_findings
+    flags = A.flag_events(ev).where(F.col("rule").isin("off_hours", "late_night")).join(
+        ev.select("event_id", "person_id", "door_id", "timestamp"), "event_id")
+    return reduce(lambda a, b: a.unionByName(b), [
+        f(A.hourly_volume_outliers(ev, sensitivity), "statistical", "hourly_volume_outliers",
+          window_start="hour_start", value="events", score="z"),
+        f(A.rapid_attempts(ev, min_gaps=2, confidence=0.8), "behavioral", "rapid_attempts", value="rapid_count"),
+        f(flags, "temporal", "flag_events", event_date=F.to_date("timestamp"), description="rule"),
+    ])
+
+
 def findings_of(spark: SparkSession, root: str, include_learned: bool = False) -> DataFrame:
     return suite(prepared(spark, root), include_learned=include_learned)
 
@@ -74,6 +87,11 @@ def detect_all_findings(spark: SparkSession, root: str) -> DataFrame:
     return suite(prepared(spark, root), 0.95, include_learned=True)
 
 
+def enhanced_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The lighter anomaly suite: dense hourly outliers, repeated rapid attempts, off-hours and late-night flags."""
+    return enhanced_suite(canonical(spark, root))
+
+
 def findings_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of findings by severity and type, and confidence statistics."""
     return A.findings_summary(findings_of(spark, root))
