@@ -127,3 +127,14 @@ def test_rate_limit_batch_and_stream(spark):
     q.awaitTermination()
     sgot = {r["request_id"]: (r["allowed"], r["reason"]) for r in spark.table("rl_test").collect()}
     assert sgot == want
+
+
+def test_live_summary_restart_does_not_double_count(spark, feed):
+    rows, _ = feed
+    ev = clean.canonical_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    log, ckpt = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ckpt-")
+    stream = _event_stream(spark, ev, 3)
+    live.start_live_summary(stream, log, ckpt).awaitTermination()
+    first = sorted(live.latest_versions(spark, log, ["window_start"]).collect())
+    live.start_live_summary(stream, log, ckpt).awaitTermination()
+    assert sorted(live.latest_versions(spark, log, ["window_start"]).collect()) == first
