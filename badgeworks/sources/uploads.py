@@ -220,3 +220,25 @@ def quarantined_rows(uploads: DataFrame) -> DataFrame:
     """CSV lines whose field count differs from the header's."""
     return parse_uploads(uploads).where(F.col("kind") == "quarantine").select(
         "upload_id", "filename", "row_number", F.col("cells")["_line"].alias("line"))
+
+
+def export_files(spark, paths: str | list[str]) -> DataFrame:
+    """Vendor export files on storage (CSV, JSON or XLSX) as (upload_id, filename, format, content).
+
+    Read with the `binaryFile` source, one row per file, so the same per-file
+    parser serves a landing zone of thousands of exports.
+    """
+    raw = spark.read.format("binaryFile").load(paths)
+    fmt = F.when(extension(F.col("path")) == "json", "json") \
+        .when(extension(F.col("path")).isin("xlsx", "xls"), "xlsx").otherwise("csv")
+    return raw.select(F.xxhash64("path").alias("upload_id"), F.col("path").alias("filename"), fmt.alias("format"),
+                      "content")
+
+
+def read_exports(spark, paths: str | list[str]) -> DataFrame:
+    """Headers and records of export files on storage (kinds: header, row, quarantine).
+
+    CSV delimiters are detected per file from its header line; text is strict
+    UTF-8, else Latin-1; JSON accepts an array, an object with `data`, or one record.
+    """
+    return export_files(spark, paths).mapInPandas(_parse_batches, PARSED_SCHEMA)

@@ -120,3 +120,16 @@ def test_fingerprint_law(spark, uploads):
     fp = {r["upload_id"]: r["fingerprint"] for r in mapping.fingerprint_sources(U.parse_uploads(twice)).collect()}
     assert fp[1] == fp[101]
     assert len({fp[k] for k in fp if k != 101}) == len(fp) - 1
+
+
+def test_read_exports_from_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("Timestamp|Person ID\n2024-01-01 00:00:00|E1\n".encode())
+    (tmp_path / "b.json").write_text(json.dumps([{"user": "E2", "door": "d1"}]))
+    (tmp_path / "c.csv").write_bytes("id;name\n1;caf\xe9\n".encode("latin-1"))
+    parsed = U.read_exports(spark, str(tmp_path)).collect()
+    heads = {(r["filename"].rsplit("/", 1)[-1], r["ordinal"]): (r["header"], r["delimiter"])
+             for r in parsed if r["kind"] == "header"}
+    assert heads[("a.csv", 1)] == ("Person ID", "|")
+    assert heads[("b.json", 0)] == ("user", None)
+    rows = [r["cells"] for r in parsed if r["kind"] == "row" and r["filename"].endswith("c.csv")]
+    assert rows == [{"id": "1", "name": "caf\xe9"}]
