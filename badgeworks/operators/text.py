@@ -31,22 +31,24 @@ def text_cells(tables: list[tuple[str, DataFrame, str, list[str]]]) -> DataFrame
     return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("text").isNotNull())
 
 
-def scan_unsafe_text(cells: DataFrame) -> DataFrame:
+def scan_unsafe_text(cells: DataFrame, preset: str = "input") -> DataFrame:
     """Flag SQL-injection, script and path-traversal patterns in text cells.
 
     severity is 'high' for SQL injection, 'medium' for script or path
     patterns, else 'low'; `sanitized` is the HTML-escaped copy with NULs removed.
+    `preset` picks the pattern set: `input` or the stricter `validator` one.
     """
     t = F.col("text")
-    sql = X.matches_any(t, X.SQL_INJECTION_PATTERNS)
-    xss = X.matches_any(t, X.XSS_PATTERNS)
-    path = X.matches_any(t, X.PATH_TRAVERSAL_PATTERNS)
+    sql_p, xss_p, path_p = X.PATTERN_SETS[preset]
+    sql = X.matches_any(t, sql_p)
+    xss = X.matches_any(t, xss_p)
+    path = X.matches_any(t, path_p)
     rank = F.greatest(F.lit(1), F.when(sql, 3).otherwise(1), F.when(xss | path, 2).otherwise(1))
     severity = F.when(rank == 3, "high").when(rank == 2, "medium").otherwise("low")
     issues = F.concat(
-        F.transform(X.matched_patterns(t, X.SQL_INJECTION_PATTERNS), lambda p: F.concat(F.lit("sql: "), p)),
-        F.transform(X.matched_patterns(t, X.XSS_PATTERNS), lambda p: F.concat(F.lit("xss: "), p)),
-        F.transform(X.matched_patterns(t, X.PATH_TRAVERSAL_PATTERNS), lambda p: F.concat(F.lit("path: "), p)),
+        F.transform(X.matched_patterns(t, sql_p), lambda p: F.concat(F.lit("sql: "), p)),
+        F.transform(X.matched_patterns(t, xss_p), lambda p: F.concat(F.lit("xss: "), p)),
+        F.transform(X.matched_patterns(t, path_p), lambda p: F.concat(F.lit("path: "), p)),
     )
     return cells.select(
         "source", "row_key", "column_name",
