@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from badgeworks.functions import doors as D
 
 ROLE_COLUMNS = ["is_entry", "is_exit", "is_elevator", "is_stairwell", "is_fire_escape"]
+# Security-level shift of the site profiles.
+PROFILE_SHIFT = {"high_security": 20, "low_security": -20}
 
 
 def distinct_doors(ev: DataFrame) -> DataFrame:
@@ -44,11 +46,18 @@ def door_display_name(ev: DataFrame) -> DataFrame:
     return distinct_doors(ev).select("door_id", D.display_name(F.col("door_id")).alias("display_name"))
 
 
-def door_catalog(ev: DataFrame) -> DataFrame:
-    """All doors with inferred floor, level, roles, display name and a confidence."""
+def door_catalog(ev: DataFrame, profile: str = "default") -> DataFrame:
+    """All doors with inferred floor, level, roles, display name and a confidence.
+
+    A `high_security` or `low_security` profile moves the level by ± 20 within
+    0–100, as the original rules do on their 1–10 scale.
+    """
     n = F.col("door_id")
     floor, fm = D.infer_floor(n)
     level, lm = D.infer_security_level(n)
+    shift = PROFILE_SHIFT.get(profile, 0)
+    if shift:
+        level = F.least(F.lit(100), F.greatest(F.lit(0), level + shift))
     flags = D.role_flags(n)
     other = ~(flags["is_entry"] | flags["is_exit"] | flags["is_elevator"] | flags["is_stairwell"]
               | flags["is_fire_escape"])
@@ -70,7 +79,6 @@ USAGE_RULES = [
     ("is_fire_escape", ["fire", "emergency", "escape"], 80),
 ]
 USAGE_CLEAR_PATTERNS = ["entry", "exit", "elevator", "stair", "fire", "emergency"]
-PROFILE_SHIFT = {"high_security": 20, "low_security": -20}
 
 
 def classify_doors_by_usage(ev: DataFrame, profile: str = "default") -> DataFrame:
