@@ -121,6 +121,13 @@ def fingerprint(filename, headers, row_count, column_count):
                                      column_count.cast("int").alias("c"))), 256)
 
 
+def device_fingerprint(filename, devices, n: int = 5):
+    """Short layout id for confirmed door mappings: 12 hex characters of the MD5 of the file stem
+    and the first `n` device names."""
+    stem = F.regexp_replace(filename, r"\.[^.]*$", "")
+    return F.substring(F.md5(F.concat_ws("|", stem, F.array_join(F.slice(devices, 1, n), "|"))), 1, 12)
+
+
 def fingerprint_sources(parsed: DataFrame) -> DataFrame:
     """A layout fingerprint per upload: equal exactly when filename, headers, rows and columns are equal."""
     s = header_sets(parsed)
