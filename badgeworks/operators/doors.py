@@ -49,8 +49,8 @@ def door_display_name(ev: DataFrame) -> DataFrame:
 def door_catalog(ev: DataFrame, profile: str = "default") -> DataFrame:
     """All doors with inferred floor, level, roles, display name and a confidence.
 
-    A `high_security` or `low_security` profile moves the level by ± 20 within
-    0–100, as the original rules do on their 1–10 scale.
+    A `high_security` or `low_security` profile moves the level by ± 20,
+    clamped to 0–100 (the shift is applied to the 1–10 scale as it is).
     """
     n = F.col("door_id")
     floor, fm = D.infer_floor(n)
