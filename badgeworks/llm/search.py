@@ -76,12 +76,14 @@ def top_matches(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int
     asked = _tiles(queries.repartition(max(1, -(-count // QUERY_TILE))), QUERY_TILE)
     stored = _tiles(vectors.select("vec_id", "vector"), CANDIDATE_TILE)
     pairs = asked.select(*(F.col(c).alias(f"q_{c}") for c in asked.columns)) \
-        .crossJoin(stored).where("q_width = width")  # tiles of the stated queries against tiles of all rows
+        .crossJoin(stored)  # tiles of the stated queries against tiles of all rows
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                q_ids, width, q_cells, ids, _, cells = (batch.column(i)[row].as_py() for i in range(6))
+                q_ids, width, q_cells, ids, other_width, cells = (batch.column(i)[row].as_py() for i in range(6))
+                if width != other_width:
+                    continue
                 q_ids, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
                 a = np.frombuffer(q_cells, np.int64).reshape(len(q_ids), width)
                 b = np.frombuffer(cells, np.int64).reshape(len(ids), width)
