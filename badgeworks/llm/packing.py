@@ -9,6 +9,7 @@ from counts over all documents.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -26,14 +27,15 @@ TERMS = 1 << 17
 SHARD_TOKENS = 1 << 21
 QUERY_TERMS = 32
 NEIGHBOURS = 48
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_200_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts, encoding each distinct word once.
 
-    Only for vocabularies that drop white space, so that a text's ids are those of its words in a row.
+    Only for vocabularies that drop white space and capitals and keep letters and punctuation apart, so
+    that a text's ids are those of its stretches in a row.
     """
 
     def __init__(self, path: str):
@@ -53,7 +55,7 @@ class WordIds:
         for at in range(0, len(new), 4096):
             some = new[at:at + 4096]
             for word, got in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                known[word] = np.array(got.ids, np.uint32).tobytes()
+                known[word] = array("I", got.ids).tobytes()
         each = [known[w] for w in distinct]
         pool = np.frombuffer(b"".join(each), np.uint32)
         size = np.fromiter(map(len, each), np.int64, len(each)) >> 2
@@ -68,6 +70,29 @@ class WordIds:
         return ids.astype(np.uint32), total[found.row + np.arange(texts + 1)]
 
 
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, bool)
+MARK[list(b'!"#$%&()*+,-./:;=?@[]_{}')] = True
+
+
+def stretches(column: pa.Array) -> W.Words:
+    """Words of every text, cut also between Latin letters and punctuation, where tokens end in any case.
+
+    The apostrophe and the signs of special tokens are no such limits. Capitals are folded, as the
+    vocabulary has none, unless a special token, whose case matters, may be among them.
+    """
+    data, offsets = W.text_bytes(column)
+    if b"<|" not in data.tobytes():
+        data = W.LOWER[data]
+    inside = ~W.SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (LETTER[data[1:]] & MARK[data[:-1]]) | (MARK[data[1:]] & LETTER[data[:-1]])
+    starts = offsets[:-1][offsets[:-1] < len(data)]
+    begins[starts] = inside[starts]
+    return W.marked(data, offsets, begins, inside)
+
+
 @lru_cache(2)
 def word_ids(path: str) -> WordIds:
     """The tokenizer of this worker, with the words that it has met."""
@@ -80,7 +105,7 @@ def term_rarity(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS, np.int64)
         for part in W.slices(batches):
-            total += np.bincount((W.split(part.column("text")).hash % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
+            total += np.bincount((stretches(part.column("text")).hash % np.uint64(TERMS)).astype(np.int64), minlength=TERMS)
         term = np.flatnonzero(total)
         yield pa.record_batch({"term": pa.array(term), "uses": pa.array(total[term])})
 
@@ -205,8 +230,8 @@ def in_powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[tuple[int,
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 1) -> DataFrame:
     """Lay out all documents in sequences of at most `window` tokens.
 
-    `tokenizer` is the path of a tokenizers file whose vocabulary drops white space; environment
-    variables in it are resolved on the executors. A document's tokens are its ids, then `end_id`; null
+    `tokenizer` is the path of a tokenizers file as WordIds takes it; environment variables in it
+    are resolved on the executors. A document's tokens are its ids, then `end_id`; null
     and empty texts have the end alone. Returns one row per piece: doc_id, start (the document's tokens
     before it), length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
     Sequences are full, or as long as a power of two. Rows that share a doc_id are packed
@@ -236,7 +261,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
 
         held = 0
         for part in W.slices(batches):
-            found = W.split(part.column("text"), lower=False)
+            found = stretches(part.column("text"))
             held = shard.add(part.column("doc_id"), found, *word_ids(tokenizer).encode(found, end_id))
             if held >= SHARD_TOKENS:
                 yield from pieces()
