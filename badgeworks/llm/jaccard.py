@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from badgeworks.llm import words as W
 from badgeworks.llm.graph import components, stored
+from badgeworks.llm.sums import PARTIAL, batch_key, totals
 
 BAND_ROWS = 5
 BANDS = 52
@@ -39,7 +40,7 @@ def shared_counts(documents: DataFrame, words: int) -> DataFrame:
     blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in W.slices(batches):
+        for number, part in enumerate(W.slices(batches)):
             sets = W.shingles(W.split(part.column("text")), words)
             size = np.fromiter(map(len, sets), np.int64, len(sets))
             if not size.sum():
@@ -56,9 +57,9 @@ def shared_counts(documents: DataFrame, words: int) -> DataFrame:
                 at = slice(ends[b], ends[b + 1])
                 if at.start < at.stop:
                     here, counts = np.unique(owner[at], return_counts=True)
-                    out.append((b, ids[here].tobytes(), counts.astype(np.uint32).tobytes(), grams[at].tobytes()))
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                  ["block", "ids", "counts", "grams"])
+                    out.append((b, batch_key(number), ids[here].tobytes(), counts.astype(np.uint32).tobytes(), grams[at].tobytes()))
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                                  ["block", "batch", "ids", "counts", "grams"])
 
     def count(table: pa.Table) -> pa.Table:
         ids, counts, grams = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
@@ -72,12 +73,17 @@ def shared_counts(documents: DataFrame, words: int) -> DataFrame:
         twice[:-1] |= same
         shared = np.empty(len(grams), np.int64)
         shared[order] = twice
-        total = np.add.reduceat(shared, begin)
-        return pa.table({"doc_id": ids[total > 0], "shared": total[total > 0]})
-
-    return documents.mapInArrow(deal, "block int, ids binary, counts binary, grams binary") \
-        .groupBy("block").applyInArrow(count, "doc_id long, shared long") \
-        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+        total = np.add.reduceat(shared, begin).astype(np.float64)
+        out, at = [], 0
+        for batch, own in zip(table.column("batch").to_pylist(), table.column("ids")):
+            here = slice(at, at + len(own.as_buffer()) // 8)
+            some, at = total[here] > 0, here.stop
+            out.append((batch, ids[here][some].tobytes(), total[here][some].tobytes()))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["batch", "ids", "sums"])
+
+    parts = documents.mapInArrow(deal, "block int, batch long, ids binary, counts binary, grams binary") \
+        .groupBy("block").applyInArrow(count, PARTIAL)
+    return totals(parts, ["shared"]).groupBy("doc_id").agg(F.max("shared").cast("long").alias("shared"))
 
 
 def gram_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:

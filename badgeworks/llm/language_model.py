@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from badgeworks.llm import words as W
 from badgeworks.llm.graph import stored
+from badgeworks.llm.sums import PARTIAL, batch_key, totals
 
 CONTEXTS = 1 << 16
 CLASS_TOKENS = 2_000_000
@@ -29,8 +30,9 @@ SWEEPS, KEPT = 5, 3
 STRENGTH = 1.0
 CLASS_STRENGTH = 20.0
 TABLE_LIMIT = 40
+WHOLE = -1
 #: Tokens of a batch in one class: documents, tokens of each, and each token's 48-bit hash and context.
-PARTS = "class int, train binary, ids binary, counts binary, words binary, high binary, contexts binary"
+PARTS = "class int, batch long, train binary, ids binary, counts binary, words binary, high binary, contexts binary"
 
 
 def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +127,10 @@ class Restaurants:
 
 
 def score_class(table: pa.Table, contexts: np.ndarray) -> pa.Table:
-    """Learn one class from its training tokens and score all its tokens, summed by document."""
+    """Learn one class from its training tokens and score all its tokens, summed by document.
+
+    One more row, under the batch WHOLE, has the class's training tokens and vocabulary.
+    """
     train, ids, counts, words, high, context = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (
         ("train", bool), ("ids", np.int64), ("counts", np.uint32), ("words", np.uint32), ("high", np.uint16), ("contexts", np.uint16)))
     owner = np.repeat(np.arange(len(ids)), counts)
@@ -151,13 +156,14 @@ def score_class(table: pa.Table, contexts: np.ndarray) -> pa.Table:
     score = np.log10(chance * in_class)[pair]
     each = uses[pair_word][pair]
     begin = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))[:-1]
-    return pa.table({
-        "doc_id": pa.concat_arrays([pa.array(ids), pa.nulls(1, pa.int64())]),
-        "corpus": np.append(np.zeros(len(ids), bool), True),
-        "n_tokens": np.append(counts.astype(np.int64), uses.sum()),
-        "n_known": np.append(np.add.reduceat((each > 0).astype(np.int64), begin), len(known)),
-        "uses": np.append(np.add.reduceat(np.log10(each + 1.0), begin), 0.0),
-        "score": np.append(np.add.reduceat(score, begin), 0.0)})
+    sums = np.stack([counts.astype(np.float64), np.add.reduceat((each > 0).astype(np.float64), begin),
+                     np.add.reduceat(np.log10(each + 1.0), begin), np.add.reduceat(score, begin)], axis=1)
+    out, at = [(WHOLE, np.zeros(1, np.int64).tobytes(), np.array([uses.sum(), len(known), 0, 0], np.float64).tobytes())], 0
+    for batch, own in zip(table.column("batch").to_pylist(), table.column("ids")):
+        here = slice(at, at + len(own.as_buffer()) // 8)
+        out.append((batch, ids[here].tobytes(), sums[here].tobytes()))
+        at = here.stop
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["batch", "ids", "sums"])
 
 
 def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
@@ -167,8 +173,8 @@ def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
     lower-cased words (A-Z) and one end for each text, so null and empty texts have one token. Contexts
     are the words before, hashed to CONTEXTS restaurants. Returns doc_id, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (every count plus one, with one place for unknown words),
-    score and perplexity (of the model, per token). Rows that share a doc_id count as one document;
-    columns other than doc_id and text are ignored.
+    score and perplexity (of the model, per token). Rows that share a doc_id and lie together count as one
+    document; columns other than doc_id and text are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(may_learn, F.lit(False)).alias("train"))
     counts = context_counts(docs)
@@ -176,7 +182,7 @@ def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in W.slices(batches):
+        for number, part in enumerate(W.slices(batches)):
             word, context, row = tokens(part)
             kind = ((word >> np.uint64(40)) % np.uint64(classes)).astype(np.int32)
             order = np.argsort(kind, kind="stable")
@@ -190,19 +196,19 @@ def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
                 at = slice(ends[c], ends[c + 1])
                 if at.start < at.stop:
                     here, n = np.unique(row[at], return_counts=True)
-                    out.append((c, train[here].tobytes(), ids[here].tobytes(), n.astype(np.uint32).tobytes(), low[at].tobytes(), high[at].tobytes(), context[at].tobytes()))
+                    out.append((c, batch_key(number), train[here].tobytes(), ids[here].tobytes(), n.astype(np.uint32).tobytes(), low[at].tobytes(), high[at].tobytes(), context[at].tobytes()))
             if out:
-                kinds = [pa.int32()] + [pa.binary()] * 6
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), kinds)], ["class", "train", "ids", "counts", "words", "high", "contexts"])
+                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), kinds)], ["class", "batch", "train", "ids", "counts", "words", "high", "contexts"])
 
     def score(table: pa.Table) -> pa.Table:
         return score_class(table, shared.value)
 
-    parts = stored(docs.mapInArrow(deal, PARTS).groupBy("class")
-                   .applyInArrow(score, "doc_id long, corpus boolean, n_tokens long, n_known long, uses double, score double")
-                   .groupBy("corpus", "doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "uses", "score"))), "scores")
-    corpus = parts.where("corpus").select(F.col("n_tokens").alias("train_tokens"), F.col("n_known").alias("vocabulary"))  # one row
-    return parts.where("NOT corpus").crossJoin(F.broadcast(corpus)).select(
+    names = ["n_tokens", "n_known", "uses", "score"]
+    scored = totals(docs.mapInArrow(deal, PARTS).groupBy("class").applyInArrow(score, PARTIAL), names)
+    parts = stored(scored.select("batch", "doc_id", *(F.col(n).cast("long").alias(n) for n in names[:2]), *names[2:]), "scores")
+    corpus = parts.where(F.col("batch") == WHOLE).select(F.col("n_tokens").alias("train_tokens"), F.col("n_known").alias("vocabulary"))  # one row
+    return parts.where(F.col("batch") != WHOLE).crossJoin(F.broadcast(corpus)).select(
         "doc_id", "n_tokens", "n_known", "train_tokens",
         (F.col("uses") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("vocabulary") + 1)).alias("base_score"),
         "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
