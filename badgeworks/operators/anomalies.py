@@ -399,7 +399,8 @@ TYPE_ADVICE = [
     ("tailgating", "Add anti-tailgating measures at doors with back-to-back entries"),
     ("repeated_failures", "Investigate people with repeated denials and review their permissions"),
     ("door_failure_spikes", "Inspect doors with high denial rates for faults or misconfigured rules"),
-    ("badge_anomalies", "Audit badge status: replace expired, suspended or invalid badges"),
+    ("badge_anomalies_overall", "Audit badge status: replace expired, suspended or invalid badges"),
+    ("badge_anomalies_person", "Audit badge status: replace expired, suspended or invalid badges"),
     ("device_malfunctions", "Schedule maintenance for devices reporting abnormal states"),
     ("after_hours_spikes", "Review after-hours access policy and monitoring"),
 ]
@@ -424,7 +425,7 @@ def risk_assessment(findings: DataFrame) -> DataFrame:
                            lambda x: x.isNotNull())
     level_advice = F.coalesce(*[F.when(F.col("risk_level") == lv, F.lit(txt)) for lv, txt in LEVEL_ADVICE])
     return a.select("findings", "risk_score", "risk_level",
-                    F.concat(F.array(level_advice), type_advice).alias("advice"))
+                    F.array_distinct(F.concat(F.array(level_advice), type_advice)).alias("advice"))
 
 
 SECURITY_TYPES = ["rapid_attempts", "repeated_failures", "door_failure_spikes", "badge_anomalies_overall", "tailgating"]
@@ -435,7 +436,7 @@ def findings_impact(findings: DataFrame) -> DataFrame:
     date = F.coalesce(F.col("event_date"), F.to_date("window_start"))
     sec = F.col("type").isin(SECURITY_TYPES)
     a = findings.agg(F.count_distinct("person_id").alias("people"), F.count_distinct("door_id").alias("doors"),
-                     F.count_distinct(date).alias("dates"), E.count_where(F.col("severity") == "critical").alias("critical"),
+                     F.count_distinct(date).alias("dates"), E.count_where(sec & (F.col("severity") == "critical")).alias("critical"),
                      E.count_where(sec).alias("security_findings"))
     level = F.when(F.col("critical") >= 3, "severe").when(F.col("security_findings") >= 5, "significant") \
         .when(F.col("security_findings") >= 2, "moderate").otherwise("minimal")

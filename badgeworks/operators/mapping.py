@@ -87,6 +87,20 @@ def unmatched_uploads(matches: DataFrame) -> DataFrame:
     return g.where(F.size("missing") > 0)
 
 
+def skipped_uploads(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Accepted files that `combine_sources` leaves out: the fields they lack, and their headers in order.
+
+    A file without any readable header lacks every field.
+    """
+    order = F.array(*map(F.lit, REQUIRED_FIELDS))
+    found = match_required_headers(headers).groupBy("upload_id").agg(F.collect_set(F.when(F.col("header").isNotNull(), F.col("field"))).alias("found"))
+    shown = headers.groupBy("upload_id").agg(F.array_sort(F.collect_list(F.struct("ordinal", "header"))).alias("shown"))
+    none = F.array().cast("array<string>")
+    return files.join(found, "upload_id", "left").join(shown, "upload_id", "left") \
+        .withColumn("missing_fields", F.array_except(order, F.coalesce("found", none))).where(F.size("missing_fields") > 0) \
+        .select("upload_id", "filename", "missing_fields", F.coalesce(F.col("shown.header"), none).alias("headers"))
+
+
 def combine_sources(rows: DataFrame, matches: DataFrame, files: DataFrame) -> DataFrame:
     """Map every fully matched upload to the four event fields and union them, tagged with the source."""
     ok = matches.groupBy("upload_id").agg(F.count("header").alias("_m")).where(F.col("_m") == len(REQUIRED_FIELDS))

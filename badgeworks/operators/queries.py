@@ -111,7 +111,7 @@ def event_summary(ev: DataFrame) -> DataFrame:
 
 def _cards(s):
     return [
-        F.least(F.lit(100.0), s * 100 + 20).alias("score"),
+        F.when(s.isNotNull(), F.least(F.lit(100.0), s * 100 + 20)).alias("score"),
         F.when(s > 0.9, "Low").when(s > 0.7, "Medium").when(s.isNotNull(), "High").alias("risk_level"),
     ]
 
@@ -319,10 +319,18 @@ def activity_histogram(ev: DataFrame, bins: int = 20) -> DataFrame:
     width = (F.col("hi") - F.col("lo")) / bins
     binned = with_scalars(counts, stats).select(
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.lit(bins), F.floor((F.col("c") - F.col("lo")) / width).cast("int") + 1)).alias("bin"))
+        .otherwise(F.least(F.lit(bins), F.expr(f"cast((c - cast(lo as bigint)) * {bins} div cast(hi - lo as bigint) as int)") + 1)).alias("bin"))
     per_bin = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("people"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
     return spine.join(per_bin, "bin", "left").select(
         "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
         (F.col("lo") + F.col("bin") * width).alias("upper"),
         F.coalesce(F.col("people"), F.lit(0)).cast("bigint").alias("people"))
+
+
+def look_up_doors(doors: DataFrame, facility_id: str) -> DataFrame:
+    """Doors of the facility (lookup `facility`) and critical doors anywhere (lookup `critical`)."""
+    kinds = F.filter(F.array(F.when(F.col("facility_id") == facility_id, F.lit("facility")), F.when(F.col("is_critical"), F.lit("critical"))),
+                     lambda x: x.isNotNull())
+    return doors.select(F.explode(kinds).alias("lookup"), "door_id", "door_name", "facility_id", "floor", "door_type",
+                        "required_clearance", "is_critical", "is_active")

@@ -243,7 +243,8 @@ def _pcts(ev_group_cols: list) -> list[Column]:
 
 def risk_gauge(ev: DataFrame) -> DataFrame:
     """Risk from denial, off-hours and weekend percentages, overall and per date."""
-    risk = F.least(F.lit(100.0), 2 * F.col("denied_pct") + 0.5 * F.col("off_hours_pct") + 0.3 * F.col("weekend_pct"))
+    total = 2 * F.col("denied_pct") + 0.5 * F.col("off_hours_pct") + 0.3 * F.col("weekend_pct")
+    risk = F.when(total.isNotNull(), F.least(F.lit(100.0), total))
     overall = ev.agg(*_pcts([])).select(F.lit("overall").alias("scope"), F.lit(None).cast("date").alias("event_date"),
                                         "denied_pct", "off_hours_pct", "weekend_pct")
     daily = ev.groupBy(E.event_date().alias("event_date")).agg(*_pcts([])) \
@@ -268,3 +269,16 @@ def compliance(ev: DataFrame) -> DataFrame:
     ])).alias("m")).select("scope", "event_date", "m.metric", "m.pct")
     band = F.when(F.col("pct") >= 90, "good").when(F.col("pct") >= 80, "fair").otherwise("poor")
     return long.withColumn("band", band)
+
+
+def clearance_breaches(ev: DataFrame, people: DataFrame, doors: DataFrame) -> DataFrame:
+    """Granted entries whose person has less clearance than the door asks for.
+
+    A missing clearance counts as 1, and of several register rows of a person the highest counts.
+    Events of people or doors that are not registered are left out.
+    """
+    cleared = people.groupBy("person_id").agg(F.max(F.coalesce("clearance_level", F.lit(1))).alias("clearance_level"))
+    needed = doors.select("door_id", F.coalesce("required_clearance", F.lit(1)).alias("required_clearance"))
+    return ev.where(F.col("access_result") == "Granted").select("event_id", "timestamp", "person_id", "door_id") \
+        .join(cleared, "person_id").join(needed, "door_id").where("clearance_level < required_clearance") \
+        .select("event_id", "timestamp", "person_id", "door_id", "clearance_level", "required_clearance")

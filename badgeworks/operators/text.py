@@ -32,27 +32,17 @@ def text_cells(tables: list[tuple[str, DataFrame, str, list[str]]]) -> DataFrame
 
 
 def scan_unsafe_text(cells: DataFrame, preset: str = "input") -> DataFrame:
-    """Flag SQL-injection, script and path-traversal patterns in text cells.
+    """Flag SQL injection, script and path-traversal attempts in text cells.
 
-    severity is 'high' for SQL injection, 'medium' for script or path
-    patterns, else 'low'; `sanitized` is the HTML-escaped copy with NULs removed.
-    `preset` picks the pattern set: `input` or the stricter `validator` one.
+    severity is 'high' for SQL injection, 'medium' for scripts or paths, else 'low'; `issues` names the
+    failed checks; `sanitized` is the HTML-escaped copy with NULs removed. `preset` picks the set of
+    checks: `input` or the stricter `validator`.
     """
-    t = F.col("text")
-    sql_p, xss_p, path_p = X.PATTERN_SETS[preset]
-    sql = X.matches_any(t, sql_p)
-    xss = X.matches_any(t, xss_p)
-    path = X.matches_any(t, path_p)
-    rank = F.greatest(F.lit(1), F.when(sql, 3).otherwise(1), F.when(xss | path, 2).otherwise(1))
-    severity = F.when(rank == 3, "high").when(rank == 2, "medium").otherwise("low")
-    issues = F.concat(
-        F.transform(X.matched_patterns(t, sql_p), lambda p: F.concat(F.lit("sql: "), p)),
-        F.transform(X.matched_patterns(t, xss_p), lambda p: F.concat(F.lit("xss: "), p)),
-        F.transform(X.matched_patterns(t, path_p), lambda p: F.concat(F.lit("path: "), p)),
-    )
+    found = [X.failed_checks(F.col("text"), checks) for checks in X.CHECK_SETS[preset]]
+    sql, script, path = (F.size(f) > 0 for f in found)
+    issues = F.concat(*[F.transform(f, lambda name: F.concat(F.lit(f"{kind}: "), name)) for kind, f in zip(("sql", "script", "path"), found)])
     return cells.select(
         "source", "row_key", "column_name",
-        sql.alias("sql_injection"), xss.alias("script"), path.alias("path_traversal"),
-        (~(sql | xss | path)).alias("valid"), severity.alias("severity"), issues.alias("issues"),
-        X.html_escape(t).alias("sanitized"),
-    )
+        sql.alias("sql_injection"), script.alias("script"), path.alias("path_traversal"), (~(sql | script | path)).alias("valid"),
+        F.when(sql, "high").when(script | path, "medium").otherwise("low").alias("severity"), issues.alias("issues"),
+        X.html_escape(F.col("text")).alias("sanitized"))

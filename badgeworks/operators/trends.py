@@ -47,7 +47,7 @@ def _trend_row(fit: DataFrame, name: str) -> DataFrame:
     return fit.select(
         F.lit(name).alias("series"), F.col("points").cast("bigint").alias("points"), "slope", "intercept", "r2",
         (F.abs("slope") < 0.1).alias("stable"),
-        F.least(F.abs("slope") * F.col("r2"), F.lit(1.0)).alias("strength"))
+        F.when(F.col("slope").isNotNull(), F.least(F.abs("slope") * F.col("r2"), F.lit(1.0))).alias("strength"))
 
 
 def linear_trend(ev: DataFrame) -> DataFrame:

@@ -78,8 +78,11 @@ def enhanced_suite(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame:
     ])
 
 
-def findings_of(spark: SparkSession, root: str, include_learned: bool = False) -> DataFrame:
-    return suite(prepared(spark, root), include_learned=include_learned)
+def findings_of(spark: SparkSession, root: str) -> DataFrame:
+    """All findings of the main suite, stored once so that a roll-up does not run the detectors again."""
+    path = scratch_path(spark, "findings")
+    suite(prepared(spark, root), include_learned=True).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def detect_all_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +195,7 @@ def full_analysis(spark: SparkSession, root: str) -> DataFrame:
     """
     ev = prepared(spark, root)
     doors = load(spark, root, "doors")
-    findings = suite(ev, include_learned=False)
+    findings = findings_of(spark, root)
     sections = [
         ("summary", queries.event_summary(ev)),
         ("security_score", security.security_score(ev)),

@@ -119,3 +119,18 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     """Events with their door register attributes."""
     from badgeworks.operators.doors import enrich_events as enrich
     return enrich(canonical(spark, root), load(spark, root, "doors"))
+
+
+def severe_audit_events(spark: SparkSession, root: str) -> DataFrame:
+    """High and critical events of the security audit log, for follow-up."""
+    return logs.audit_alerts(load(spark, root, "security_audit"))
+
+
+def find_doors(spark: SparkSession, root: str, facility_id: str = "FAC001") -> DataFrame:
+    """The doors of one facility, and all critical doors, each under its own look-up."""
+    return queries.look_up_doors(load(spark, root, "doors"), facility_id)
+
+
+def clearance_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Granted entries by people whose clearance is below what the door requires."""
+    return security.clearance_breaches(canonical(spark, root), load(spark, root, "people"), load(spark, root, "doors"))

@@ -112,3 +112,9 @@ def classify_devices(spark: SparkSession, root: str) -> DataFrame:
     cells = rows.select(F.explode("cells").alias("k", "device"))
     cells = cells.where(F.lower(F.trim("k")).isin(doors.DEVICE_COLUMNS))
     return doors.classify_devices(cells)
+
+
+def unmatched_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted uploads that cannot be combined, with the required fields they lack."""
+    up = _uploads(spark, root)
+    return mapping.skipped_uploads(U.accepted_files(up).select("upload_id", "filename"), U.upload_headers(up))

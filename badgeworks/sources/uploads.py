@@ -27,8 +27,10 @@ ALLOWED_EXTENSIONS = ["csv", "json", "xlsx", "xls"]
 DELIMITERS = [",", ";", "\t", "|"]
 MAX_BYTES = 100 * 1024 * 1024
 SCRIPT_MARKERS = ["<script", "javascript:"]
-_B64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_B64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 _CHUNK = 5000
+# The longest cell that the CSV reader takes: any that fits an upload.
+CELL_LIMIT = 1 << 30
 
 
 def extension(filename: Column) -> Column:
@@ -160,6 +162,7 @@ def parse_file(fmt: str, data: bytes) -> tuple[str | None, list[str], Iterator[t
     first = text.split("\n", 1)[0].rstrip("\r")
     if not first.strip():
         return None, [], iter(())
+    csv.field_size_limit(CELL_LIMIT)
     delim = sniff_delimiter(first)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=delim)
     try:

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgeworks.operators import anomalies, behavior, clean, queries, security, trends
-from badgeworks.plans import events as jobs
 from badgeworks.sources import datasets as DS
-from badgeworks.tables import EVENT_COLUMNS, canonical
+from badgeworks.tables import EVENT_COLUMNS
 from tests.events_fixture import raw_frame
 
 
@@ -46,10 +45,11 @@ def test_append_is_idempotent_and_refuses(spark, raw):
 def test_reports_read_stored_events_with_pruning(spark, raw):
     root = tempfile.mkdtemp(prefix="root-")
     ev = clean.canonical_events(raw)
-    DS.write_event_store(ev, os.path.join(root, "event_store"))
-    got = canonical(spark, root)
+    store = os.path.join(root, "events")
+    DS.write_event_store(ev, store)
+    got = DS.read_event_store(spark, store)
     assert got.exceptAll(ev).count() == 0 and ev.exceptAll(got).count() == 0
-    plan = jobs.person_risk(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan = behavior.person_risk(got)._jdf.queryExecution().executedPlan().toString()
     read = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
     assert read and all("device_status" not in line and "source_file" not in line for line in read)
 
