@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from badgeworks.operators import doors, mapping
+from badgeworks.operators import doors, mapping, suggestions
 from badgeworks.session import scratch_path
 from badgeworks.sources import uploads as U
 from badgeworks.tables import load
@@ -70,30 +70,31 @@ def mapping_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword scores of every upload header under both presets."""
-    headers = U.upload_headers(_uploads(spark, root))
-    return mapping.score_headers(headers, "plugin").withColumn("preset", F.lit("plugin")).unionByName(
-        mapping.score_headers(headers, "enhanced").withColumn("preset", F.lit("enhanced")))
+    """Best field of every upload header by the words, and by the letters, of confirmed headers."""
+    headers, history = U.upload_headers(_uploads(spark, root)), load(spark, root, "mapping_history")
+    words, trigrams = (suggestions.score_headers(headers, history, parts).withColumn("preset", F.lit(parts))
+                       for parts in suggestions.PARTS)
+    return words.unionByName(trigrams)
 
 
 def suggest_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Name-rule suggestion for every upload header."""
-    return mapping.suggest_by_name(U.upload_headers(_uploads(spark, root)))
+    """Field of every upload header by its name."""
+    return suggestions.suggest_by_name(U.upload_headers(_uploads(spark, root)), load(spark, root, "mapping_history"))
 
 
 def suggest_by_values(spark: SparkSession, root: str) -> DataFrame:
-    """Value-rule suggestion for every upload column."""
+    """Field of every upload column by its values."""
     up = _uploads(spark, root)
-    return mapping.suggest_by_values(U.upload_rows(up), U.upload_headers(up))
+    return suggestions.suggest_by_values(U.upload_rows(up), U.upload_headers(up))
 
 
 def suggestion_summary(spark: SparkSession, root: str) -> DataFrame:
     """Confidence bands of the combined suggestions per upload."""
     up = _uploads(spark, root)
     headers = U.upload_headers(up)
-    sugg = mapping.combined_suggestions(mapping.suggest_by_name(headers),
-                                        mapping.suggest_by_values(U.upload_rows(up), headers))
-    return mapping.suggestion_summary(sugg, headers.select("upload_id", "filename").distinct())
+    both = mapping.combined_suggestions(suggestions.suggest_by_name(headers, load(spark, root, "mapping_history")),
+                                        suggestions.suggest_by_values(U.upload_rows(up), headers))
+    return mapping.suggestion_summary(both, headers.select("upload_id", "filename").distinct())
 
 
 def header_model(spark: SparkSession, root: str) -> DataFrame:
@@ -107,11 +108,13 @@ def header_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Device rule set over the device columns of every uploaded record."""
-    rows = U.upload_rows(_uploads(spark, root))
-    cells = rows.select(F.explode("cells").alias("k", "device"))
-    cells = cells.where(F.lower(F.trim("k")).isin(doors.DEVICE_COLUMNS))
-    return doors.classify_devices(cells)
+    """Attributes of every device name in the uploaded columns that the header names or the values call doors."""
+    up = _uploads(spark, root)
+    rows, headers = U.upload_rows(up), U.upload_headers(up)
+    found = mapping.combined_suggestions(suggestions.suggest_by_name(headers, load(spark, root, "mapping_history")),
+                                         suggestions.suggest_by_values(rows, headers))
+    cells = rows.select("upload_id", F.explode("cells").alias("header", "device"))
+    return doors.classify_devices(cells.join(found.where("field = 'door_id'"), ["upload_id", "header"], "left_semi"))
 
 
 def unmatched_uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,19 @@ def test_one_class_svm_flags_planted_outliers(spark):
     assert len(flagged) <= 40
 
 
+def test_one_class_svm_uses_all_rows(spark):
+    """A small second cluster is normal although a sample of a few thousand rows would hardly show it."""
+    df = spark.range(40_000).select(
+        F.col("id").alias("k"), *[(F.when(F.col("id") % 10 == 0, 6.0).otherwise(0.0) + F.randn(i) / 4).alias(c) for i, c in enumerate("ab")])
+    odd = spark.createDataFrame([(-1, 3.0, -9.0), (-2, -9.0, 9.0)], "k long, a double, b double")
+    flagged = learned.one_class_outliers(df.union(odd), "k", ["a", "b"], nu=0.01)
+    keys = {r["k"] for r in flagged.collect()}
+    assert {-1, -2} <= keys
+    assert len(keys) <= 0.012 * 40_000
+    empty = learned.one_class_outliers(df.where("k < 1"), "k", ["a", "b"])
+    assert empty.count() == 0
+
+
 def test_kmeans_recovers_planted_groups(spark):
     rnd = random.Random(2)
     rows = []
