@@ -41,6 +41,17 @@ def row_fingerprint(columns: list[str]) -> Column:
     return F.md5(F.concat_ws(",", *parts))
 
 
+def plain_result() -> Column:
+    """`access_result` without the vendor prefix."""
+    return F.replace(F.col("access_result"), F.lit("Access "), F.lit(""))
+
+
+def earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per event_id: the earliest by timestamp, then ingested_at, then the other columns, nulls first."""
+    keep = [c for c in EVENT_COLUMNS if c not in ("event_id", "timestamp", "ingested_at", "is_standard")]
+    return rows.groupBy("event_id").agg(F.min(F.struct("timestamp", "ingested_at", *keep)).alias("r")).select("event_id", "r.*")
+
+
 def canonical_events(raw: DataFrame) -> DataFrame:
     """Clean and de-duplicate the raw event feed.
 
@@ -57,11 +68,7 @@ def canonical_events(raw: DataFrame) -> DataFrame:
       with a partial aggregation and expanded again, so skew-free as well.
     """
     base = raw.select(*RAW_EVENT_COLUMNS).where(F.col("timestamp").isNotNull())
-    keyed = base.where(F.col("event_id").isNotNull())
-    keep = [c for c in EVENT_COLUMNS if c not in ("event_id", "timestamp", "ingested_at", "is_standard")]
-    best = keyed.groupBy("event_id").agg(
-        F.min(F.struct("timestamp", "ingested_at", *keep)).alias("r"))
-    best = best.select("event_id", "r.*")
+    best = earliest_copies(base.where(F.col("event_id").isNotNull()).withColumn("access_result", plain_result()))
 
     unkeyed = base.where(F.col("event_id").isNull()).drop("event_id")
     groups = unkeyed.groupBy(*[c for c in RAW_EVENT_COLUMNS if c != "event_id"]).agg(F.count(F.lit(1)).alias("_n"))
@@ -70,8 +77,7 @@ def canonical_events(raw: DataFrame) -> DataFrame:
         .withColumn("event_id", F.concat(F.lit("gen-"), fp, F.lit("-"), F.col("_occ").cast("string")))
 
     cols = [c for c in EVENT_COLUMNS if c != "is_standard"]
-    both = best.select(*cols).unionByName(expanded.select(*cols))
-    cleaned = both.withColumn("access_result", F.replace(F.col("access_result"), F.lit("Access "), F.lit("")))
+    cleaned = best.select(*cols).unionByName(expanded.withColumn("access_result", plain_result()).select(*cols))
     cleaned = cleaned.withColumn("is_standard", F.coalesce(F.col("access_result").isin(E.RESULTS), F.lit(False)))
     return cleaned.select(*EVENT_COLUMNS)
 

@@ -37,6 +37,13 @@ def door_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def door_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with the attributes of its door from the stored catalog; nulls without a door."""
+    ev = canonical(spark, root).select("event_id", "source_file", "door_id")
+    return ev.join(door_catalog(spark, root), "door_id", "left").select("event_id", "source_file", "door_id", *[
+        "floor", "security_level", *doors.ROLE_COLUMNS, "is_other", "display_name", "confidence"])
+
+
 def classify_doors_by_usage(spark: SparkSession, root: str) -> DataFrame:
     """Keyword roles, a 0–100 level and a volume-aware confidence per door."""
     return doors.classify_doors_by_usage(canonical(spark, root))

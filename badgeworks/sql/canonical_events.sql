@@ -4,7 +4,7 @@ WITH base AS (
 ), keyed AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY "timestamp", ingested_at,
-      person_id NULLS FIRST, door_id NULLS FIRST, badge_id NULLS FIRST, access_result NULLS FIRST,
+      person_id NULLS FIRST, door_id NULLS FIRST, badge_id NULLS FIRST, replace(access_result, 'Access ', '') NULLS FIRST,
       badge_status NULLS FIRST, door_held_open_time NULLS FIRST, entry_without_badge NULLS FIRST,
       device_status NULLS FIRST, source_file NULLS FIRST) AS rn
     FROM base WHERE event_id IS NOT NULL) t WHERE rn = 1

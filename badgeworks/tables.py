@@ -34,6 +34,8 @@ RAW_EVENT_SCHEMA = T.StructType([
 ])
 
 RAW_EVENT_COLUMNS = [f.name for f in RAW_EVENT_SCHEMA.fields]
+EVENT_SCHEMA = T.StructType([T.StructField("is_standard", T.BooleanType()) if c == "is_standard" else RAW_EVENT_SCHEMA[c]
+                             for c in EVENT_COLUMNS])
 
 
 def table_path(root: str, name: str) -> str:

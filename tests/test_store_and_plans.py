@@ -27,19 +27,21 @@ def test_dataset_round_trip_and_replace(spark, raw):
     assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0
 
 
-def test_append_is_idempotent_and_refuses(spark, raw):
-    cut = F.lit("2024-01-20 00:00:00").cast("timestamp_ntz")
-    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "events")
-    DS.write_event_store(DS.with_defaults(clean.canonical_events(raw.where(F.col("ingested_at") < cut))), store)
-    refused = DS.append_events(spark, raw.where(F.col("ingested_at") >= cut), store)
+def test_merge_keeps_or_refuses_every_row(spark, raw):
+    base = tempfile.mkdtemp(prefix="store-")
+    store, refused = os.path.join(base, "events"), os.path.join(base, "refused")
+    DS.write_event_store(clean.canonical_events(raw.limit(0)), store)
+    early = F.coalesce(F.col("ingested_at") < F.lit("2024-02-29").cast("timestamp_ntz"), F.lit(False))
+    for batch in (raw.where(early), raw.where(~early)):
+        DS.append_events(spark, batch, store, refused)
     first = DS.read_event_store(spark, store)
-    n = first.count()
+    n, reasons = first.count(), {r["reason"]: r["count"] for r in spark.read.parquet(refused).groupBy("reason").count().collect()}
+    assert n + sum(reasons.values()) == raw.count()
+    assert reasons["missing_field"] == raw.where("timestamp IS NULL OR person_id IS NULL OR door_id IS NULL OR access_result IS NULL").count()
     assert n == first.select("event_id").distinct().count()
     assert first.where(F.col("badge_status").isNull() | F.col("device_status").isNull()).count() == 0
-    assert refused.where(F.col("refused").startswith("missing")).count() > 0
-    again = DS.append_events(spark, raw.where(F.col("ingested_at") >= cut), store)
+    DS.append_events(spark, raw.where(~early), store, os.path.join(base, "again"))
     assert DS.read_event_store(spark, store).count() == n
-    assert again.where(F.col("refused") == "event_id already stored").count() > 0
 
 
 def test_reports_read_stored_events_with_pruning(spark, raw):

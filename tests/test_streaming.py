@@ -1,5 +1,6 @@
 """Streams run with availableNow over several files equal the batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -43,6 +44,15 @@ def test_stream_ingest_equals_batch(spark, feed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_earlier_copy_in_a_later_batch_wins(spark):
+    row = next(r for r in raw_rows(50, seed=4) if None not in r[:2])
+    day, folder = dt.timedelta(days=1), tempfile.mkdtemp(prefix="feed-")
+    for i, copy in enumerate([row, (row[0], row[1] - day, *row[2:])]):
+        spark.createDataFrame([copy], RAW_EVENT_SCHEMA).write.parquet(os.path.join(folder, f"part{i}"))
+    store, _ = _ingest(spark, folder)
+    assert [r["timestamp"] for r in ingest.read_store(spark, store).collect()] == [row[1] - day]
+
+
 def test_restart_adds_nothing(spark, feed):
     rows, folder = feed
     store, ckpt = _ingest(spark, folder)
