@@ -1,13 +1,13 @@
-"""A hierarchical Pitman-Yor language model over words, learnt and applied in one pass.
+"""A hierarchical Pitman-Yor language model over words, learnt from counts of word pairs.
 
 A word is drawn from the restaurant of the word before it, whose new tables are served by a parent
 restaurant that all contexts share; the parent's new tables are words never seen before. How many
 tables a dish has in each restaurant is sampled by Gibbs sweeps, and the predictions of the kept
 sweeps are averaged.
 
-Words are dealt to classes by hash. A word's probability is that of its class after the context times
-that of the word within the class, so each class has restaurants of its own and can be learnt, and
-all texts scored on it, in one task. Classes grow in number with the corpus, not in size.
+Each distinct pair of neighbouring words is one row with its count, so a frequent word costs as many
+rows as it has contexts, not uses. A batch of texts asks once for the counts of each of its distinct
+pairs and words. How they are dealt to tasks has no bearing on the model.
 """
 
 from __future__ import annotations
@@ -21,44 +21,47 @@ from pyspark.sql import functions as F
 
 from badgeworks.llm import words as W
 from badgeworks.llm.graph import stored
-from badgeworks.llm.sums import PARTIAL, batch_key, totals
+from badgeworks.llm.sums import batch_key
 
-CONTEXTS = 1 << 16
-CLASS_TOKENS = 2_000_000
+BLOCK_BYTES = 16 << 20
 END = np.uint64(0x5EED0F7E47E4D)
 SWEEPS, KEPT = 5, 3
 STRENGTH = 1.0
-CLASS_STRENGTH = 20.0
 TABLE_LIMIT = 40
-WHOLE = -1
-#: Tokens of a batch in one class: documents, tokens of each, and each token's 48-bit hash and context.
-PARTS = "class int, batch long, train binary, ids binary, counts binary, words binary, high binary, contexts binary"
+TABLES = [f"tables{i}" for i in range(KEPT)]
+#: What a batch looks up in one block; under the block TEXTS its documents, their sizes, its distinct words and each token's place among them.
+ASKED = "block long, batch long, keys binary, docs array<long>, sizes binary, places binary"
+TEXTS = -1
 
 
 def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of every token, each text's end included, and the row that it belongs to."""
+    """Hash of every token, each text's end included, that of the token before, and each text's size."""
     found = W.split(part.column("text"))
     word = np.insert(found.hash, found.row[1:], END)
-    context = np.concatenate(([END], word[:-1])) % np.uint64(CONTEXTS)
-    return word, context.astype(np.uint16), np.repeat(np.arange(part.num_rows), np.diff(found.row) + 1)
+    return word, np.concatenate(([END], word[:-1])), np.diff(found.row) + 1
 
 
-def context_counts(documents: DataFrame) -> np.ndarray:
-    """How often each of the CONTEXTS contexts occurs in training texts."""
+def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """One key for each pair of hashes, the same as `pair_key`."""
+    return (word << np.uint64(1) ^ word >> np.uint64(63) ^ context).view(np.int64)
+
+
+def pair_key() -> Column:
+    """The key of a row's word and context."""
+    return F.shiftleft("word", 1).bitwiseXOR(F.shiftrightunsigned("word", 63)).bitwiseXOR(F.col("context"))
+
+
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """Every distinct pair and how often it is seen: word, context, seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS, np.int64)
         for part in W.slices(batches):
-            _, context, row = tokens(part)
-            total += np.bincount(context[part.column("train").to_numpy(zero_copy_only=False)[row]], minlength=CONTEXTS)
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"context": pa.array(used), "uses": pa.array(total[used])})
+            word, context, _ = tokens(part)
+            _, first, seen = np.unique(pair_keys(word, context), return_index=True, return_counts=True)
+            yield pa.record_batch({"word": word[first].view(np.int64), "context": context[first].view(np.int64), "seen": seen})
 
-    rows = documents.select("text", "train").mapInArrow(count, "context long, uses long") \
-        .groupBy("context").agg(F.sum("uses").alias("uses")).toPandas()  # CONTEXTS rows at most
-    total = np.zeros(CONTEXTS, np.int64)
-    total[rows["context"].to_numpy(np.int64)] = rows["uses"]
-    return total
+    return documents.select("text").mapInArrow(count, "word long, context long, seen long") \
+        .groupBy("word", "context").agg(F.sum("seen").alias("seen"))
 
 
 def log_tables(discount: float) -> np.ndarray:
@@ -72,143 +75,180 @@ def log_tables(discount: float) -> np.ndarray:
     return out
 
 
-class Restaurants:
-    """The restaurants of one class: counts of (word, context) pairs and the tables that serve them."""
-
-    def __init__(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, words: int):
-        self.word, self.context, self.count, self.words = word, context, count, words
-        once, twice = (count == 1).sum(), (count == 2).sum()
-        self.discount = min(0.95, max(0.1, once / max(1.0, once + 2.0 * twice)))
-        self.customers = np.bincount(context, count, CONTEXTS)
-        self.tables = np.ones(len(count), np.int64)
-        self.weights = log_tables(self.discount)
-        self.random = np.random.default_rng(int(count.sum()))
-
-    def parent(self) -> tuple[np.ndarray, float]:
-        """Probability of each known word in the shared parent, and of a new one."""
-        served = np.bincount(self.word, self.tables, self.words)
-        once, twice = (served == 1).sum(), (served == 2).sum()
-        discount = min(0.95, max(0.05, once / max(1.0, once + 2.0 * twice)))
-        known = served > 0
-        total = served.sum() + STRENGTH
-        return np.where(known, served - discount, 0) / total, (STRENGTH + discount * known.sum()) / total
-
-    def sweep(self) -> None:
-        """Seat the customers of every pair anew, given how everyone else sits."""
-        base, _ = self.parent()
-        open_tables = np.bincount(self.context, self.tables, CONTEXTS)
-        new = (STRENGTH + self.discount * open_tables[self.context]) * base[self.word]
-        few = np.flatnonzero((self.count > 1) & (self.count <= TABLE_LIMIT))
-        number = np.arange(1, TABLE_LIMIT + 1)
-        for at in range(0, len(few), 50_000):
-            some = few[at:at + 50_000]
-            chance = self.weights[self.count[some], 1:] + number * np.log(new[some])[:, None]
-            chance = np.cumsum(np.exp(chance - chance.max(1, keepdims=True)), axis=1)
-            draw = self.random.random(len(some)) * chance[:, -1]
-            self.tables[some] = 1 + (chance < draw[:, None]).sum(1)
-        # Many customers sit down in groups that double in size; a group opens tables at the rate of its middle.
-        many = np.flatnonzero(self.count > TABLE_LIMIT)
-        seated, tables = np.ones(len(many)), np.ones(len(many))
-        while len(many) and (seated < self.count[many]).any():
-            group = np.minimum(seated, self.count[many] - seated)
-            rate = new[many] / (new[many] + np.maximum(seated + group / 2 - self.discount * tables, 0.05))
-            tables += self.random.binomial(group.astype(np.int64), rate)
-            seated += group
-        self.tables[many] = tables
-
-    def predict(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, tables_of: np.ndarray) -> np.ndarray:
-        """Probability of each (word, context) within the class; word -1 is one never seen."""
-        base, unseen = self.parent()
-        open_tables = np.bincount(self.context, self.tables, CONTEXTS)[context]
-        customers = self.customers[context]
-        own = np.maximum(count - self.discount * tables_of, 0)
-        above = np.where(word < 0, unseen, base[np.maximum(word, 0)]) if len(base) else np.full(len(word), unseen)
-        return (own + (STRENGTH + self.discount * open_tables) * above) / (customers + STRENGTH)
-
-
-def score_class(table: pa.Table, contexts: np.ndarray) -> pa.Table:
-    """Learn one class from its training tokens and score all its tokens, summed by document.
-
-    One more row, under the batch WHOLE, has the class's training tokens and vocabulary.
+def discount_of(once: int | None, twice: int | None, least: float) -> float:
+    """The discount that counts of one and of two suggest."""
+    once, twice = once or 0, twice or 0
+    return min(0.95, max(least, once / max(1.0, once + 2.0 * twice)))
+
+
+def parent(words: DataFrame, tables: str) -> tuple[Column, float]:
+    """Probability of a row's word in the shared parent, and that of a new word."""
+    served = F.col(tables)
+    once, twice, known, total = words.agg(F.count_if(served == 1), F.count_if(served == 2), F.count("*"), F.sum(served)).first()
+    discount, total = discount_of(once, twice, 0.05), (total or 0) + STRENGTH
+    return (served - discount) / total, (STRENGTH + discount * known) / total
+
+
+def seat(count: np.ndarray, new: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Tables of pairs with `count` customers each, where a new table opens at the rate `new`."""
+    out = np.ones(len(count), np.int64)
+    few = np.flatnonzero((count > 1) & (count <= TABLE_LIMIT))
+    number = np.arange(1, TABLE_LIMIT + 1)
+    for at in range(0, len(few), 50_000):
+        some = few[at:at + 50_000]
+        chance = weights[count[some], 1:] + number * np.log(new[some])[:, None]
+        chance = np.cumsum(np.exp(chance - chance.max(1, keepdims=True)), axis=1)
+        draw = random.random(len(some)) * chance[:, -1]
+        out[some] = 1 + (chance < draw[:, None]).sum(1)
+    # Many customers sit down in groups that double in size; a group opens tables at the rate of its middle.
+    many = np.flatnonzero(count > TABLE_LIMIT)
+    seated, tables = np.ones(len(many)), np.ones(len(many))
+    while len(many) and (seated < count[many]).any():
+        group = np.minimum(seated, count[many] - seated)
+        rate = new[many] / (new[many] + np.maximum(seated + group / 2 - discount * tables, 0.05))
+        tables += random.binomial(group.astype(np.int64), rate)
+        seated += group
+    out[many] = tables
+    return out
+
+
+def seatings(pairs: DataFrame, discount: float) -> DataFrame:
+    """Pairs with the tables that each kept sweep gives them: word, context, seen and TABLES.
+
+    A pair seen once has one table in every sweep, so only the others are seated anew.
     """
-    train, ids, counts, words, high, context = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (
-        ("train", bool), ("ids", np.int64), ("counts", np.uint32), ("words", np.uint32), ("high", np.uint16), ("contexts", np.uint16)))
-    owner = np.repeat(np.arange(len(ids)), counts)
-    learnt = train[owner]
-    key, pair = np.unique(high.astype(np.uint64) << np.uint64(48) | words.astype(np.uint64) << np.uint64(16) | context, return_inverse=True)
-    seen = np.bincount(pair[learnt], minlength=len(key))
-    pair_context = (key & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    spelling, pair_word = np.unique(key >> np.uint64(16), return_inverse=True)
-    uses = np.bincount(pair_word, seen, len(spelling)).astype(np.int64)
-    known = np.flatnonzero(uses)
-    place = np.full(len(spelling), -1)
-    place[known] = np.arange(len(known))
-    used = np.flatnonzero(seen)
-    model = Restaurants(place[pair_word[used]], pair_context[used], seen[used], len(known))
-    chance, sampled = np.zeros(len(key)), np.zeros(len(key))
+    weights = log_tables(discount)
+    single = {side: stored(pairs.where("seen = 1").groupBy(side).agg(F.count("*").alias("tables")), "singles") for side in ("word", "context")}
+    seats = pairs.where("seen > 1").select("word", "context", "seen", F.lit(1).cast("long").alias("tables"))
     for i in range(SWEEPS):
-        model.sweep()
+        words, contexts = (stored(single[side].union(seats.select(side, "tables")).groupBy(side).agg(F.sum("tables").alias("served")), "served")
+                           for side in ("word", "context"))
+        rated = seats.join(words.select("word", parent(words, "served")[0].alias("base")), "word") \
+            .join(contexts.withColumnRenamed("served", "open"), "context") \
+            .withColumn("new", (STRENGTH + discount * F.col("open")) * F.col("base")).drop("open", "base")
+
+        def sweep(batches: Iterator[pa.RecordBatch], number: int = i) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    random = np.random.default_rng([number, batch.column("word")[0].as_py() & 0xFFFFFFFF, batch.column("context")[0].as_py() & 0xFFFFFFFF])
+                    tables = seat(batch.column("seen").to_numpy(), batch.column("new").to_numpy(), weights, discount, random)
+                    yield pa.record_batch({n: batch.column(n) for n in batch.schema.names if n not in ("new", "tables")} | {"tables": pa.array(tables)})
+
+        names = [n for n in rated.columns if n not in ("new", "tables")] + ["tables"]
+        seats = rated.mapInArrow(sweep, ", ".join(f"{n} long" for n in names))
         if i >= SWEEPS - KEPT:
-            sampled[used] = model.tables
-            chance += model.predict(place[pair_word], pair_context, seen, sampled) / KEPT
-    share = model.count.sum() / max(1, contexts.sum())
-    in_class = (model.customers[pair_context] + CLASS_STRENGTH * max(share, 1e-12)) / (contexts[pair_context] + CLASS_STRENGTH)
-    score = np.log10(chance * in_class)[pair]
-    each = uses[pair_word][pair]
-    begin = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))[:-1]
-    sums = np.stack([counts.astype(np.float64), np.add.reduceat((each > 0).astype(np.float64), begin),
-                     np.add.reduceat(np.log10(each + 1.0), begin), np.add.reduceat(score, begin)], axis=1)
-    out, at = [(WHOLE, np.zeros(1, np.int64).tobytes(), np.array([uses.sum(), len(known), 0, 0], np.float64).tobytes())], 0
-    for batch, own in zip(table.column("batch").to_pylist(), table.column("ids")):
-        here = slice(at, at + len(own.as_buffer()) // 8)
-        out.append((batch, ids[here].tobytes(), sums[here].tobytes()))
-        at = here.stop
-    return pa.table([pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.binary()))], ["batch", "ids", "sums"])
+            seats = seats.withColumn(TABLES[i - SWEEPS + KEPT], F.col("tables"))
+        seats = stored(seats, "seats")
+    return pairs.where("seen = 1").select("word", "context", "seen", *(F.col("seen").alias(t) for t in TABLES)) \
+        .union(seats.select("word", "context", "seen", *TABLES))
+
+
+def dealt(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ordered by block, and each key's place among them."""
+    own, place = np.unique(keys, return_inverse=True)
+    order = np.argsort(own % blocks, kind="stable")
+    moved = np.empty(len(order), np.uint32)
+    moved[order] = np.arange(len(order))
+    return own[order], moved[place]
+
+
+def ask(documents: DataFrame, blocks: int) -> DataFrame:
+    """Rows of ASKED for every batch of documents: pairs in the first `blocks` blocks, words in as many more."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(W.slices(batches)):
+            word, context, size = tokens(part)
+            pairs, _ = dealt(pair_keys(word, context), blocks)
+            words, place = dealt(word.view(np.int64), blocks)
+            block, keys = [TEXTS], [words.tobytes()]
+            for first, own in ((0, pairs), (blocks, words)):
+                used, begin = np.unique(own % blocks, return_index=True)
+                block += (first + used).tolist()
+                keys += [k.tobytes() for k in np.split(own, begin[1:])]
+            rest = [None] * (len(block) - 1)
+            yield pa.record_batch({
+                "block": pa.array(block, pa.int64()), "batch": pa.array([batch_key(number)] * len(block), pa.int64()), "keys": pa.array(keys, pa.binary()),
+                "docs": pa.array([part.column("doc_id").to_pylist(), *rest], pa.list_(pa.int64())),
+                "sizes": pa.array([size.astype(np.uint32).tobytes(), *rest], pa.binary()), "places": pa.array([place.tobytes(), *rest], pa.binary())})
+
+    return documents.select("doc_id", "text").mapInArrow(deal, ASKED)
+
+
+def answer(blocks: int, asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Values of the keys that each batch looks up in one block, zeros for unknown ones."""
+    if not asked.num_rows:
+        return pa.table({"block": pa.array([], pa.int64()), "batch": pa.array([], pa.int64()), "values": pa.array([], pa.binary())})
+    width = 1 if asked.column("block")[0].as_py() < blocks else 2 * KEPT + 2
+    keys = known.column("key").to_numpy()
+    order = np.argsort(keys)
+    keys = keys[order]
+    values = np.zeros((len(keys) + 1, width), np.float32)
+    if len(keys):
+        values[:-1] = known.column("values").combine_chunks().flatten().to_numpy().reshape(-1, width)[order]
+    found = []
+    for own in asked.column("keys"):
+        own = np.frombuffer(own.as_buffer(), np.int64)
+        at = np.searchsorted(keys, own)
+        if len(keys):
+            at[keys[np.minimum(at, len(keys) - 1)] != own] = len(keys)
+        found.append(values[at].tobytes())
+    return pa.table({"block": asked.column("block"), "batch": asked.column("batch"), "values": pa.array(found, pa.binary())})
+
+
+def add_up(blocks: int, discount: float, new: list[float], table: pa.Table) -> pa.Table:
+    """Score the tokens of one batch from the answers it got, and sum them over each document."""
+    table = table.sort_by("block")  # the documents come first, then the answers in the order of their keys
+    size, place = (np.frombuffer(table.column(c)[0].as_py(), np.uint32) for c in ("sizes", "places"))
+    words = np.frombuffer(table.column("keys")[0].as_py(), np.int64).view(np.uint64)
+    before = np.concatenate((np.flatnonzero(words == END), place[:-1]))
+    pairs, pair = dealt(pair_keys(words[place], words[before]), blocks)
+    values = np.frombuffer(b"".join(table.column("values").to_pylist()[1:]), np.float32).astype(np.float64)
+    own, word = values[:len(pairs)], values[len(pairs):].reshape(len(words), -1)
+    uses, base, customers, tables = word[:, 0], word[:, 1:KEPT + 1], word[:, KEPT + 1], word[:, KEPT + 2:]
+    base = np.where(uses[:, None] > 0, base, new)
+    above = sum((STRENGTH + discount * tables[before, i]) * base[place, i] for i in range(KEPT)) / KEPT
+    score = np.log10((own[pair] + above) / (customers[before] + STRENGTH))
+    begin = np.cumsum(size, dtype=np.int64) - size
+    return pa.table({"doc_id": table.column("docs")[0].values, "n_tokens": size.astype(np.int64),
+                     "n_known": np.add.reduceat((uses > 0).astype(np.int64)[place], begin),
+                     "uses": np.add.reduceat(np.log10(uses + 1)[place], begin), "score": np.add.reduceat(score, begin)})
 
 
 def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
     """Log10 probability of every text, under the model and under smoothed word counts.
 
     Both learn from the documents for which `may_learn`, an expression over doc_id, holds. Tokens are
-    lower-cased words (A-Z) and one end for each text, so null and empty texts have one token. Contexts
-    are the words before, hashed to CONTEXTS restaurants. Returns doc_id, n_tokens, n_known (tokens seen
-    in training), train_tokens, base_score (every count plus one, with one place for unknown words),
-    score and perplexity (of the model, per token). Rows that share a doc_id and lie together count as one
-    document; columns other than doc_id and text are ignored.
+    lower-cased words (A-Z) and one end for each text, so null and empty texts have one token. Returns
+    doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (every count plus one,
+    with one place for unknown words), score and perplexity (of the model, per token). Every row counts
+    on its own, also where ids repeat or are null; columns other than doc_id and text are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(may_learn, F.lit(False)).alias("train"))
-    counts = context_counts(docs)
-    classes = int(max(1, -(-counts.sum() // CLASS_TOKENS)))
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in enumerate(W.slices(batches)):
-            word, context, row = tokens(part)
-            kind = ((word >> np.uint64(40)) % np.uint64(classes)).astype(np.int32)
-            order = np.argsort(kind, kind="stable")
-            ends = np.searchsorted(kind[order], np.arange(classes + 1))
-            word, context, row = word[order], context[order], row[order]
-            low, high = word.astype(np.uint32), (word >> np.uint64(32)).astype(np.uint16)
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            train = part.column("train").to_numpy(zero_copy_only=False)
-            out = []
-            for c in range(classes):
-                at = slice(ends[c], ends[c + 1])
-                if at.start < at.stop:
-                    here, n = np.unique(row[at], return_counts=True)
-                    out.append((c, batch_key(number), train[here].tobytes(), ids[here].tobytes(), n.astype(np.uint32).tobytes(), low[at].tobytes(), high[at].tobytes(), context[at].tobytes()))
-            if out:
-                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), kinds)], ["class", "batch", "train", "ids", "counts", "words", "high", "contexts"])
-
-    def score(table: pa.Table) -> pa.Table:
-        return score_class(table, shared.value)
-
-    names = ["n_tokens", "n_known", "uses", "score"]
-    scored = totals(docs.mapInArrow(deal, PARTS).groupBy("class").applyInArrow(score, PARTIAL), names)
-    parts = stored(scored.select("batch", "doc_id", *(F.col(n).cast("long").alias(n) for n in names[:2]), *names[2:]), "scores")
-    corpus = parts.where(F.col("batch") == WHOLE).select(F.col("n_tokens").alias("train_tokens"), F.col("n_known").alias("vocabulary"))  # one row
-    return parts.where(F.col("batch") != WHOLE).crossJoin(F.broadcast(corpus)).select(
-        "doc_id", "n_tokens", "n_known", "train_tokens",
-        (F.col("uses") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("vocabulary") + 1)).alias("base_score"),
+    pairs = stored(pair_counts(docs.where("train")), "pairs")
+    discount = discount_of(*pairs.agg(F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first(), 0.1)
+    blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    seats = seatings(pairs, discount)
+    words, contexts = (stored(seats.groupBy(F.col(side).alias("key")).agg(F.sum("seen").alias("uses"), *(F.sum(t).alias(t) for t in TABLES)), side)
+                       for side in ("word", "context"))
+    learnt, vocabulary = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    base, new = zip(*(parent(words, t) for t in TABLES))
+
+    # A word's values are its uses and probabilities in the parent, then its customers and tables as a context.
+    none = [F.lit(0.0)] * (KEPT + 1)
+    sides = words.select("key", *(c.cast("double").alias(f"v{i}") for i, c in enumerate([F.col("uses"), *base, *none]))) \
+        .union(contexts.select("key", *none, *(F.col(c).cast("double") for c in ("uses", *TABLES))))
+    of_words = sides.groupBy("key").agg(F.array(*(F.sum(f"v{i}").cast("float") for i in range(2 * KEPT + 2))).alias("values"))
+    own = sum(F.greatest(F.col("seen") - discount * F.col(t), F.lit(0.0)) for t in TABLES) / KEPT
+    of_pairs = seats.select(pair_key().alias("key"), F.array(own.cast("float")).alias("values"))
+    block = F.pmod("key", F.lit(blocks))
+    known = of_pairs.withColumn("block", block).union(of_words.withColumn("block", block + blocks))
+
+    asked = stored(ask(docs, blocks), "asked")
+    answers = asked.where(F.col("block") != TEXTS).select("block", "batch", "keys").groupBy("block") \
+        .cogroup(known.groupBy("block")).applyInArrow(lambda a, b: answer(blocks, a, b), "block long, batch long, values binary")
+    summed = asked.where(F.col("block") == TEXTS).unionByName(answers, allowMissingColumns=True).groupBy("batch") \
+        .applyInArrow(lambda t: add_up(blocks, discount, list(new), t), "doc_id long, n_tokens long, n_known long, uses double, score double")
+    return summed.select(
+        "doc_id", "n_tokens", "n_known", F.lit(learnt).cast("long").alias("train_tokens"),
+        (F.col("uses") - F.col("n_tokens") * float(np.log10(learnt + vocabulary + 1))).alias("base_score"),
         "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

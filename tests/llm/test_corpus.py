@@ -149,6 +149,23 @@ def test_word_model_beats_counts_on_held_out_texts(spark, none):
     assert language_model.score_documents(none, F.lit(True)).count() == 0
 
 
+def test_word_model_does_not_depend_on_how_the_work_is_dealt(spark, monkeypatch):
+    rnd = random.Random(5)  # made-up texts; "the" is every other word, one id is null and one repeats
+    rows = [(None if i == 7 else i % 90, " ".join(f"the w{rnd.randint(0, 60)}" for _ in range(30))) for i in range(91)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    whole = language_model.score_documents(table, F.lit(True)).toPandas()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    parts = language_model.score_documents(table.repartition(5), F.lit(True)).toPandas()
+    assert len(whole) == len(parts) == 91 and whole.doc_id.isna().sum() == parts.doc_id.isna().sum() == 1
+    assert abs(whole.score.sum() / parts.score.sum() - 1) < 0.01 and abs(whole.base_score.sum() - parts.base_score.sum()) < 1e-6
+
+
+def test_a_frequent_word_has_one_row_for_each_context(spark):
+    rows = [(i, "a the b the " * 50) for i in range(40)]
+    found = language_model.pair_counts(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert len(found) == 6 and max(r["seen"] for r in found) == 2000
+
+
 def test_seatings_of_few_customers_follow_their_exact_weights():
     # Three customers of one dish: (1-d)(2-d) at one table, 3(1-d) ways at two, 1 at three.
     assert np.allclose(np.exp(language_model.log_tables(0.5)[3, 1:4]), [0.75, 1.5, 1.0])
