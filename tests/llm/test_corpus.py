@@ -166,6 +166,12 @@ def test_a_frequent_word_has_one_row_for_each_context(spark):
     assert len(found) == 6 and max(r["seen"] for r in found) == 2000
 
 
+def test_contexts_share_no_counts(spark):
+    rows = [(i, f"u{i} v{i}") for i in range(70_000)]  # more contexts than 16 bits tell apart
+    found = language_model.pair_counts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.select("context").distinct().count() == 140_001
+
+
 def test_seatings_of_few_customers_follow_their_exact_weights():
     # Three customers of one dish: (1-d)(2-d) at one table, 3(1-d) ways at two, 1 at three.
     assert np.allclose(np.exp(language_model.log_tables(0.5)[3, 1:4]), [0.75, 1.5, 1.0])
