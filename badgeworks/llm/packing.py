@@ -227,7 +227,7 @@ def in_powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[tuple[int,
                 sequence, offset = sequence + 1, 0
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 1) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 1, order: tuple[str, ...] = ()) -> DataFrame:
     """Lay out all documents in sequences of at most `window` tokens.
 
     `tokenizer` is the path of a tokenizers file as WordIds takes it; environment variables in it
@@ -235,9 +235,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
     and empty texts have the end alone. Returns one row per piece: doc_id, start (the document's tokens
     before it), length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
     Sequences are full, or as long as a power of two. Rows that share a doc_id are packed
-    each on its own; columns other than doc_id and text are ignored.
+    each on its own. Sequence ids rise with the columns `order`, or else with the order in which Spark
+    reads the documents; columns other than these, doc_id and text are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ordered = documents.orderBy(*order) if order else documents
+    documents, ordered = (d.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) for d in (documents, ordered))
     rarity = documents.sparkSession.sparkContext.broadcast(term_rarity(documents))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,4 +271,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
         if held:
             yield from pieces()
 
-    return documents.mapInArrow(packed, PIECES)
+    return ordered.mapInArrow(packed, PIECES)

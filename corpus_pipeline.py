@@ -7,6 +7,7 @@ the shared scratch folder and reads it again for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from badgeworks.llm import jaccard, jobs, mixing, packing, toxicity
 from badgeworks.llm.graph import stored
@@ -30,8 +31,13 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Training windows: the pieces of all documents with their token ids."""
-    return packing.pack_documents(docs, jobs.PACKING_TOKENIZER)
+    """Training windows: the pieces of all documents with their token ids.
+
+    `docs` is a stored table. Spark reads its files by size, so the order in which they were written,
+    the training order, is restored from their names.
+    """
+    written = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return packing.pack_documents(written, jobs.PACKING_TOKENIZER, order=("_file", "_place"))
 
 
 STAGES = [("toxicity", drop_toxic), ("near copies", drop_near_copies), ("mixing", mix), ("packing", pack)]

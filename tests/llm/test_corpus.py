@@ -233,3 +233,17 @@ def test_pipeline_stages(spark, docs):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in jaccard.link_documents(docs).where("doc_id = component_id").collect()}
     assert packing.pack_documents(mixing.mixed_documents(kept), PACKING).count() > 0
+
+
+def test_windows_follow_the_order_in_which_files_were_written(spark, tmp_path):
+    path = str(tmp_path / "mixed")
+    for i in range(6):  # later files are larger, and Spark reads large ones first
+        rows = [(10 * i + k, f"word{i} " * 2100) for k in range(i + 1)]
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{path}/part={i}")
+    files = sorted(tmp_path.glob("mixed/part=*/*.parquet"))
+    (tmp_path / "all").mkdir()
+    for i, file in enumerate(files):
+        (tmp_path / f"all/part-{i:05}.parquet").write_bytes(file.read_bytes())
+    found = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "all")), "").where("length = 2048").orderBy("sequence_id").collect()
+    ids = list(dict.fromkeys(r["doc_id"] for r in found if r["start"] == 0))
+    assert ids == sorted(ids) and len(ids) == 21
