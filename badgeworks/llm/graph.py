@@ -15,6 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The table, stored with a number of its own for every row in the column `name`."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: rows (id, component).
 

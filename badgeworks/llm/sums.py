@@ -26,7 +26,7 @@ def totals(parts: DataFrame, names: list[str]) -> DataFrame:
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
         sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), np.float64).reshape(-1, len(names))
         doc_id, place = np.unique(ids, return_inverse=True)
-        columns = {n: np.bincount(place, sums[:, i], len(doc_id)) for i, n in enumerate(names)}
+        columns = {n: np.bincount(place, sums[:, i], len(doc_id)).astype(np.float64) for i, n in enumerate(names)}
         return pa.table({"batch": np.full(len(doc_id), table.column("batch")[0].as_py()), "doc_id": doc_id} | columns)
 
     return parts.groupBy("batch").applyInArrow(add, "batch long, doc_id long, " + ", ".join(f"{n} double" for n in names))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.llm import jaccard, jobs, mixing, packing, toxicity
-from badgeworks.llm.graph import stored
+from badgeworks.llm.graph import numbered, stored
 from badgeworks.tables import load
 
 
@@ -20,9 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that with the smallest id, of each group joined by near copies."""
-    first = jaccard.link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row, that with the smallest id, of each group joined by near copies; ids may repeat or be null."""
+    rows = numbered(docs, "_row")
+    groups = jaccard.link_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

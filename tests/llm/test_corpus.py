@@ -247,3 +247,12 @@ def test_windows_follow_the_order_in_which_files_were_written(spark, tmp_path):
     found = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "all")), "").where("length = 2048").orderBy("sequence_id").collect()
     ids = list(dict.fromkeys(r["doc_id"] for r in found if r["start"] == 0))
     assert ids == sorted(ids) and len(ids) == 21
+
+
+def test_stages_take_repeated_and_null_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)]  # made-up texts
+    rows = [(1, texts[0], "s"), (1, texts[0], "s"), (1, texts[1], "s"), (None, texts[2], "s"), (None, texts[3], "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == sorted(texts)
+    mixed = mixing.mixed_documents(docs, share=1.0, most=1.0).collect()
+    assert sorted(r["text"] for r in mixed) == sorted(r[1] for r in rows)
