@@ -87,7 +87,7 @@ def shared_counts(documents: DataFrame, words: int) -> DataFrame:
 
 
 def gram_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """n_grams and digest of every document's set; the set and its band keys where `shared` allows a link."""
+    """n_grams and digest of every document's set, and `named`; the set and its band keys where `shared` allows a link."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batches):
@@ -103,10 +103,10 @@ def gram_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     kept.append(None)
                     bands.append(None)
             yield pa.record_batch({
-                "doc_id": part.column("doc_id"), "n_grams": pa.array([len(s) for s in sets], pa.int64()),
+                "doc_id": part.column("doc_id"), "named": part.column("named"), "n_grams": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array(digests, pa.binary()), "grams": pa.array(kept, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
-    return documents.mapInArrow(describe, "doc_id long, n_grams long, digest binary, grams binary, bands array<long>")
+    return documents.mapInArrow(describe, "doc_id long, named boolean, n_grams long, digest binary, grams binary, bands array<long>")
 
 
 def _bands(grams: np.ndarray) -> np.ndarray:
@@ -197,11 +197,14 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     Words are lower-cased (A-Z). A document's set holds its runs of `words` words; with fewer words, the
     whole text is its only run. Returns doc_id, n_shingles (set size) and component_id (the smallest
     doc_id reachable by links, itself included). Null texts and texts without words link with nothing.
-    Rows that share a doc_id are compared each on its own and share a component; columns other than
-    doc_id and text are ignored.
+    Rows that share a doc_id are compared each on its own and share a component. Rows without a doc_id
+    take part under a large number made from their text, which is the component_id where no row of the
+    group has a doc_id. Columns other than doc_id and text are ignored.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(gram_sets(docs.join(shared_counts(docs, words), "doc_id", "left").select("doc_id", "text", F.coalesce("shared", F.lit(0)).alias("shared")),
+    own, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    stand_in = F.lit((1 << 63) - 1) - F.shiftrightunsigned(F.xxhash64(text), 4)
+    docs = documents.select(F.coalesce(own, stand_in).alias("doc_id"), text.alias("text"), own.isNotNull().alias("named"))
+    sets = stored(gram_sets(docs.join(shared_counts(docs, words), "doc_id", "left").select("doc_id", "text", "named", F.coalesce("shared", F.lit(0)).alias("shared")),
                             words, percent), "sets")
     classes = sets.where("n_grams > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
     able = sets.where("grams IS NOT NULL")
@@ -234,5 +237,5 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         .union(tile_links(asking.union(asked), percent))
     joined = components(links).withColumnRenamed("component", "reached")
     smallest = classes.join(joined, "id", "left").select("digest", F.coalesce("reached", "id").alias("component"))
-    return sets.select("doc_id", F.col("n_grams").alias("n_shingles"), F.when(F.col("n_grams") > 0, F.col("digest")).alias("digest")) \
-        .join(smallest, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return sets.select("doc_id", "named", F.col("n_grams").alias("n_shingles"), F.when(F.col("n_grams") > 0, F.col("digest")).alias("digest")) \
+        .join(smallest, "digest", "left").select(F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -256,3 +256,10 @@ def test_stages_take_repeated_and_null_ids(spark):
     assert sorted(r["text"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == sorted(texts)
     mixed = mixing.mixed_documents(docs, share=1.0, most=1.0).collect()
     assert sorted(r["text"] for r in mixed) == sorted(r[1] for r in rows)
+
+
+def test_a_null_id_leaves_near_copies_linked(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(None, "another text of its own"), (5, text), (3, text + " more"), (None, text + " end")]
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found if r["n_shingles"] > 1) == [(0, 3), (3, 3), (5, 3)]
