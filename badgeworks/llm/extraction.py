@@ -23,6 +23,8 @@ from badgeworks.llm import words as W
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head iframe math noscript object script style svg template title".split())
+#: Any other tag, or text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An open one of these ends when another begins.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SLOTS = 1 << 14
@@ -54,7 +56,16 @@ class Blocks(HTMLParser):
         del self.open[at:]
         self.around = None
 
+    def end_head(self, whole: bool = False) -> None:
+        """Close a head that is the innermost open tag, or with `whole` also one with open tags inside."""
+        for at in range(0 if whole else max(0, len(self.open) - 1), len(self.open)):
+            if self.open[at][0] == "head":
+                self.leave(at)
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -87,6 +98,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             if self.links:

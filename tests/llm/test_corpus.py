@@ -227,6 +227,12 @@ def test_main_text_of_unseen_pages(spark):
     assert found == {r[0]: r[3] for r in rows[40:]} | {900: "", 901: ""}
 
 
+@pytest.mark.parametrize("after", ["<body><p>Text", "<p>Text", "<span>Text</span>", "Text", "<noscript><link><body>Text", "</head><body>Text"])
+def test_a_head_ends_without_its_end_tag(after):
+    found = extraction.blocks(f"<html><head>\n<meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{after}")
+    assert [text for text, *_ in found] == ["Text"]
+
+
 def test_pipeline_stages(spark, docs):
     labels = spark.createDataFrame(toxic_corpus()[1], "doc_id long, toxic int")
     kept = corpus_pipeline.drop_near_copies(spark, toxicity.without_toxic(docs, labels), "")
