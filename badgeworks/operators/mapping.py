@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from badgeworks.sources import saves
+
 REQUIRED_FIELDS = ["person_id", "door_id", "access_result", "timestamp"]
 # Aliases of the required fields, in priority order.
 REQUIRED_ALIASES = {
@@ -49,10 +51,62 @@ def apply_mapping(df: DataFrame, manual: dict[str, str] | None = None, learned:
     return df.withColumnsRenamed({k: v for k, v in chosen.items() if k in df.columns})
 
 
-def append_confirmations(confirmed: DataFrame, history_path: str) -> None:
-    """Append confirmed header (and door) mappings to the history store; the latest save per
-    fingerprint is the current mapping and the whole history trains the header model."""
-    confirmed.write.mode("append").parquet(history_path)
+#: One confirmation: a source layout, the field of each of its headers, and what is known of its doors.
+HISTORY_SCHEMA = "fingerprint string, saved_at timestamp_ntz, filename string, headers array<string>, " \
+                 "mappings array<struct<header:string,field:string>>, column_count int, row_count long, user_verified boolean, " \
+                 "devices array<struct<door_id:string,floor_number:int,security_level:int,is_entry:boolean,is_exit:boolean," \
+                 "is_elevator:boolean,is_stairwell:boolean,is_fire_escape:boolean,manually_edited:boolean>>"
+DOOR_ATTRIBUTES = ["floor_number", "security_level", "is_entry", "is_exit", "is_elevator", "is_stairwell", "is_fire_escape"]
+#: The fields that a mapping can name, and the columns that hold them.
+MAPPED_FIELDS = {"timestamp": "timestamp_text", "person_id": "person_id", "door_id": "door_id", "access_result": "access_result",
+                 "badge_id": "badge_id", "badge_status": "badge_status", "token_id": "token_id"}
+
+
+def save_mappings(confirmed: DataFrame, history: str) -> None:
+    """Add confirmed mappings, rows of HISTORY_SCHEMA, to the history table at `history`.
+
+    Readers see the save once it is complete. Nothing is overwritten: the latest save of a layout is its
+    current mapping, and the whole history trains the header model.
+    """
+    columns = [field.strip().split(" ")[0] for field in HISTORY_SCHEMA.split(", ")]
+    saves.append(confirmed.select(*columns), history)
+
+
+def saved_mappings(spark: SparkSession, history: str) -> DataFrame:
+    """All confirmations in the history table at `history`."""
+    return saves.read(spark, history, HISTORY_SCHEMA)
+
+
+def chosen_headers(headers: DataFrame, matches: DataFrame, learned: DataFrame) -> DataFrame:
+    """Which header of each upload supplies each field: rows (upload_id, headers), a map from field to header.
+
+    `matches` are the rows of `lookup_mapping`, `learned` those of `latest_mappings`. Where a mapping was learnt, it alone
+    decides: a header that it lists twice counts by its first entry, and of several headers of a field the first in the
+    file is taken. Other uploads follow the alias rules for the required fields.
+    """
+    entries = learned.select("fingerprint", F.posexplode("mappings").alias("entry", "m")) \
+        .groupBy("fingerprint", F.col("m.header").alias("header")).agg(F.min_by("m.field", "entry").alias("field"))
+    known = headers.join(matches.where("match <> 'none'").select("upload_id", "fingerprint"), "upload_id") \
+        .join(entries, ["fingerprint", "header"]).where("field IS NOT NULL").groupBy("upload_id", "field").agg(F.min_by("header", "ordinal").alias("header"))
+    others = match_required_headers(headers).where("header IS NOT NULL").join(matches.where("match = 'none'"), "upload_id", "left_semi")
+    return known.union(others.select("upload_id", "field", "header")).groupBy("upload_id") \
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "header"))).alias("headers"))
+
+
+def apply_confirmed_mappings(rows: DataFrame, headers: DataFrame, matches: DataFrame, learned: DataFrame) -> DataFrame:
+    """Every data record with its cells under canonical names, and what the same source's confirmations say of its door.
+
+    A field that no header supplies is null. Door attributes come from the learned mapping of the record's own upload,
+    from the last entry that names the door exactly.
+    """
+    files = headers.select("upload_id", F.col("filename").alias("source_file")).distinct()
+    sources = files.join(matches.select("upload_id", "match", "fingerprint"), "upload_id").join(chosen_headers(headers, matches, learned), "upload_id", "left")
+    cells = {name: F.col("cells")[F.col("headers")[field]].alias(name) for field, name in MAPPED_FIELDS.items()}
+    named = rows.join(sources, "upload_id").select("upload_id", "source_file", "row_number", "match", "fingerprint", *cells.values())
+    doors = learned.select("fingerprint", F.posexplode("_devices").alias("entry", "d")).groupBy("fingerprint", F.col("d.door_id").alias("door_id")) \
+        .agg(F.max_by("d", "entry").alias("d"))
+    return named.join(doors, ["fingerprint", "door_id"], "left") \
+        .select("upload_id", "source_file", "row_number", "match", *MAPPED_FIELDS.values(), *[F.col(f"d.{a}").alias(a) for a in DOOR_ATTRIBUTES])
 
 
 def match_required_headers(headers: DataFrame) -> DataFrame:

@@ -1,36 +1,30 @@
-"""Uploaded vendor exports: decode, screen, parse and combine.
+"""Uploaded vendor exports: decode, screen and parse.
 
-Uploads arrive as a table of data URLs (`data:<mime>;base64,<payload>`).
-Decoding and screening are column expressions. Parsing is per file — a file
-is the natural unit of work, like a `binaryFile` read — and runs in
-`mapInPandas` on the executors, so thousands of uploads parse in parallel and
-rows are emitted in bounded chunks however large a file is.
+Uploads arrive as a table of data URLs (`data:<mime>;base64,<payload>`). Decoding and screening are column
+expressions. Files with the same content are parsed once. Each is cut into parts between records, and the
+parts are parsed side by side, so a long file does not hold up one task. With a `store`, parsed files
+are kept there by the digest of their content, and later reports read them instead of parsing again.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from badgeworks.sources import xlsx
+from badgeworks.sources import records, saves, xlsx
 
 # Accepted file extensions (lower-cased, after the last dot).
 ALLOWED_EXTENSIONS = ["csv", "json", "xlsx", "xls"]
-# CSV delimiters, in the order they are tried on the header line.
-DELIMITERS = [",", ";", "\t", "|"]
 MAX_BYTES = 100 * 1024 * 1024
 SCRIPT_MARKERS = ["<script", "javascript:"]
 _B64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 _CHUNK = 5000
-# The longest cell that the CSV reader takes: any that fits an upload.
-CELL_LIMIT = 1 << 30
+#: A part of a delimited file ends with the record that reaches this many bytes.
+PART_BYTES = 4 << 20
 
 
 def extension(filename: Column) -> Column:
@@ -46,10 +40,14 @@ def _b64_ok(url: Column) -> Column:
     return p.rlike(_B64) & (F.length(p) % 4 == 0)
 
 
+def _starts_as_data(url: Column) -> Column:
+    return F.coalesce(url.startswith("data:"), F.lit(False))
+
+
 def decode_uploads(uploads: DataFrame) -> DataFrame:
-    """Data URL → bytes, or an error at the first failed check (prefix, comma, extension, base64)."""
+    """Data URL → bytes, or an error at the first failed check (prefix, comma, extension, base64); a null URL has no prefix."""
     url, name = F.col("data_url"), F.col("filename")
-    err = F.when(~url.startswith("data:"), "missing data: prefix") \
+    err = F.when(~_starts_as_data(url), "missing data: prefix") \
         .when(F.instr(url, ",") == 0, "missing comma") \
         .when(~F.coalesce(extension(name).isin(ALLOWED_EXTENSIONS), F.lit(False)), "extension not allowed") \
         .when(~_b64_ok(url), "invalid base64")
@@ -57,172 +55,219 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
                           F.when(err.isNull(), F.unbase64(_payload(url))).alias("content"))
 
 
-def screen_uploads(uploads: DataFrame) -> DataFrame:
-    """Safety and format issues of each upload, in a fixed order, and whether it may be processed."""
+def _screened(uploads: DataFrame) -> DataFrame:
+    """Each upload with its issues, in a fixed order, and its content if that can be decoded."""
     url, name = F.col("data_url"), F.col("filename")
-    decodable = url.startswith("data:") & (F.instr(url, ",") > 0) & _b64_ok(url)
-    content = F.when(decodable, F.unbase64(_payload(url)))
-    head = F.lower(F.decode(F.substring(F.col("_c"), 1, 1024), "ISO-8859-1"))
+    decodable = _starts_as_data(url) & (F.instr(url, ",") > 0) & _b64_ok(url)
+    u = uploads.select("upload_id", "filename", F.when(decodable, F.unbase64(_payload(url))).alias("content"))
+    head = F.lower(F.decode(F.substring(F.col("content"), 1, 1024), "ISO-8859-1"))
     checks = [
         ("bad_extension", ~F.coalesce(extension(name).isin(ALLOWED_EXTENSIONS), F.lit(False))),
         ("path_in_name", name.contains("..") | name.contains("/") | name.contains("\\")),
-        ("undecodable", ~decodable),
-        ("empty", F.col("_dec") & (F.length("_c") == 0)),
-        ("too_large", F.col("_dec") & (F.length("_c") > MAX_BYTES)),
-        ("script_content", F.col("_dec") & F.greatest(*[head.contains(m) for m in SCRIPT_MARKERS])),
+        ("undecodable", F.col("content").isNull()),
+        ("empty", F.length("content") == 0),
+        ("too_large", F.length("content") > MAX_BYTES),
+        ("script_content", F.greatest(*[head.contains(m) for m in SCRIPT_MARKERS])),
     ]
-    u = uploads.select("upload_id", "filename", "data_url", content.alias("_c"), decodable.alias("_dec"))
-    issues = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]),
-                      lambda x: x.isNotNull())
-    return u.select("upload_id", "filename", issues.alias("issues"), (F.size(issues) == 0).alias("passed"))
+    issues = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
+    return u.select("upload_id", "filename", issues.alias("issues"), "content")
+
+
+def screen_uploads(uploads: DataFrame) -> DataFrame:
+    """Safety and format issues of each upload, and whether it may be processed."""
+    return _screened(uploads).select("upload_id", "filename", "issues", (F.size("issues") == 0).alias("passed"))
+
+
+def _format(filename: Column) -> Column:
+    return F.when(extension(filename) == "json", "json").when(extension(filename).isin("xlsx", "xls"), "xlsx").otherwise("csv")
 
 
 def accepted_files(uploads: DataFrame) -> DataFrame:
     """Decoded content of the uploads that pass screening, with their format."""
-    ok = screen_uploads(uploads).where("passed").select("upload_id")
-    dec = decode_uploads(uploads).where("ok").join(ok, "upload_id", "left_semi")
-    fmt = F.when(extension(F.col("filename")) == "json", "json") \
-        .when(extension(F.col("filename")).isin("xlsx", "xls"), "xlsx").otherwise("csv")
-    return dec.select("upload_id", "filename", fmt.alias("format"), "content")
-
-
-PARSED_SCHEMA = T.StructType([
-    T.StructField("upload_id", T.LongType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("format", T.StringType()),
-    T.StructField("delimiter", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("ordinal", T.IntegerType()),
-    T.StructField("header", T.StringType()),
-    T.StructField("row_number", T.LongType()),
-    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
-])
-
-
-def decode_text(data: bytes) -> str:
-    """Strict UTF-8, else Latin-1 (which always succeeds); a leading BOM is removed."""
+    return _screened(uploads).where(F.size("issues") == 0).select("upload_id", "filename", _format(F.col("filename")).alias("format"), "content")
+
+
+#: What a file holds, by `kind`: `file` (one row for each), `header`, `row` (cells) and `quarantine` (line, fields, expected).
+PARSED_SCHEMA = "digest string, format string, delimiter string, kind string, ordinal int, header string, row_number long, " \
+                "cells map<string,string>, line_number long, line string, fields int, expected int"
+#: In a store, `parse` names the run that parsed the content.
+CONTENT_SCHEMA = PARSED_SCHEMA + ", parse string"
+PART_SCHEMA = "digest string, format string, encoding string, delimiter string, headers array<string>, part int, row long, line long, body binary"
+
+
+def encoding_of(data: bytes) -> str:
+    """Strict UTF-8, else Latin-1, which takes any bytes."""
     try:
-        text = data.decode("utf-8")
+        data.decode("utf-8")
+        return "utf-8"
     except UnicodeDecodeError:
-        text = data.decode("latin-1")
-    return text[1:] if text.startswith("﻿") else text
+        return "latin-1"
 
 
-def sniff_delimiter(first_line: str) -> str:
-    for d in DELIMITERS:
-        fields = next(csv.reader([first_line], delimiter=d), [])
-        if len(fields) > 1:
-            return d
-    return ","
+def csv_parts(data: bytes, most: int = PART_BYTES) -> Iterator[tuple[str, str, list[str], int, int, bytes]]:
+    """A delimited file cut between records: (encoding, delimiter, headers, records before, first line, bytes) of each part.
+
+    The first record gives the headers. Blank lines are no records. A file that begins with a blank line has one part without headers.
+    """
+    encoding = encoding_of(data)
+    data = data.removeprefix(b"\xef\xbb\xbf")
+    first = data.split(b"\n", 1)[0].decode(encoding).removesuffix("\r")
+    if not first.strip():
+        yield encoding, ",", [], 0, 1, b""
+        return
+    delimiter = records.sniff_delimiter(first)
+    # Each byte counts as one character here, so that places in the text are places in the file.
+    text, headers, start, row, line, n = data.decode("latin-1"), None, 0, 0, 1, 0
+    for at, end, after, on in records.scan(text, delimiter):
+        if headers is None:
+            headers, start, line = records.split(data[at:end].decode(encoding), delimiter), after, on + text.count("\n", at, after)
+            continue
+        if at - start >= most:
+            yield encoding, delimiter, headers, row, line, data[start:at]
+            start, row, line = at, n, on
+        n += end > at
+    yield encoding, delimiter, headers, row, line, data[start:]
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("digest", pa.string()), ("format", pa.string()), ("encoding", pa.string()), ("delimiter", pa.string()),
+                        ("headers", pa.list_(pa.string())), ("part", pa.int32()), ("row", pa.int64()), ("line", pa.int64()), ("body", pa.binary())])
+    for batch in batches:
+        for i in range(batch.num_rows):
+            digest, fmt, data = (batch.column(c)[i].as_py() for c in ("digest", "format", "content"))
+            parts = csv_parts(data) if fmt == "csv" else [(None, None, [], 0, 1, data)]
+            for part, (encoding, delimiter, headers, row, line, body) in enumerate(parts):
+                values = (digest, fmt, encoding, delimiter, headers, part, row, line, body)
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
 
 def _json_text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
+    if v is None or isinstance(v, str):
         return v
     return json.dumps(v, ensure_ascii=False)
 
 
-def parse_file(fmt: str, data: bytes) -> tuple[str | None, list[str], Iterator[tuple[str, list | dict]]]:
-    """(delimiter, headers, records) of one file; records are ('row', cells) or ('quarantine', raw)."""
-    if fmt == "xlsx":
-        rows = xlsx.first_sheet_rows(data)
-        if not rows:
-            return None, [], iter(())
-        headers = rows[0]
-
-        def gen_x():
-            for r in rows[1:]:
-                cells = list(r) + [""] * (len(headers) - len(r))
-                yield "row", dict(zip(headers, cells[: len(headers)]))
-        return None, headers, gen_x()
-    text = decode_text(data)
-    if fmt == "json":
-        try:
-            doc = json.loads(text)
-        except ValueError:
-            return None, [], iter(())
-        if isinstance(doc, list):
-            records = [r for r in doc if isinstance(r, dict)]
-        elif isinstance(doc, dict) and isinstance(doc.get("data"), list):
-            records = [r for r in doc["data"] if isinstance(r, dict)]
-        elif isinstance(doc, dict):
-            records = [doc]
-        else:
-            records = []
-        if not records:
-            return None, [], iter(())
-        headers = list(records[0].keys())
-
-        def gen_j():
-            for r in records:
-                yield "row", {str(k): _json_text(v) for k, v in r.items()}
-        return None, headers, gen_j()
-    first = text.split("\n", 1)[0].rstrip("\r")
-    if not first.strip():
-        return None, [], iter(())
-    csv.field_size_limit(CELL_LIMIT)
-    delim = sniff_delimiter(first)
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delim)
+def json_records(data: bytes) -> list[dict]:
+    """The objects of a top-level array or of an object's `data` array, or the one object; none if it is not JSON."""
     try:
-        headers = next(reader)
-    except (StopIteration, csv.Error):
-        return delim, [], iter(())
-
-    def gen_c():
-        try:
-            for fields in reader:
-                if not fields or (len(fields) == 1 and fields[0] == ""):
-                    continue
-                if len(fields) != len(headers):
-                    yield "quarantine", fields
-                else:
-                    yield "row", dict(zip(headers, fields))
-        except csv.Error:
-            return
-    return delim, headers, gen_c()
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in PARSED_SCHEMA.fields]
+        doc = json.loads(data.removeprefix(b"\xef\xbb\xbf").decode(encoding_of(data)))
+    except ValueError:
+        return []
+    if isinstance(doc, dict):
+        doc = doc["data"] if isinstance(doc.get("data"), list) else [doc]
+    return [r for r in doc if isinstance(r, dict)] if isinstance(doc, list) else []
+
+
+def _content(part: dict) -> Iterator[dict]:
+    """Headers and records of one part of a file, as rows of PARSED_SCHEMA without the columns that all have in common."""
+    body, headers, rows = part["body"], part["headers"], None
+    if part["format"] == "json":
+        found = json_records(body)
+        headers = list(found[0]) if found else []
+        rows = ({str(k): _json_text(v) for k, v in r.items()} for r in found)
+    elif part["format"] == "xlsx":
+        sheet = xlsx.first_sheet_rows(body)
+        headers = sheet[0] if sheet else []
+        rows = (dict(zip(headers, r + [""] * (len(headers) - len(r)))) for r in sheet[1:])
+    if not part["part"]:
+        yield {"kind": "file"}
+        yield from ({"kind": "header", "ordinal": i, "header": h} for i, h in enumerate(headers))
+    if rows is not None:
+        yield from ({"kind": "row", "row_number": n, "cells": list(cells.items())} for n, cells in enumerate(rows, 1))
+        return
+    if not headers:
+        return
+    text, number = body.decode(part["encoding"]), part["row"]
+    for at, end, _, line in records.scan(text, part["delimiter"], part["line"]):
+        if end > at:
+            number += 1
+            cells = records.split(text[at:end], part["delimiter"])
+            if len(cells) == len(headers):
+                yield {"kind": "row", "row_number": number, "line_number": line, "cells": list(dict(zip(headers, cells)).items())}
+            else:
+                yield {"kind": "quarantine", "row_number": number, "line_number": line, "line": text[at:end], "fields": len(cells), "expected": len(headers)}
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [("digest", pa.string()), ("format", pa.string()), ("delimiter", pa.string()), ("kind", pa.string()), ("ordinal", pa.int32()),
+             ("header", pa.string()), ("row_number", pa.int64()), ("cells", pa.map_(pa.string(), pa.string())), ("line_number", pa.int64()),
+             ("line", pa.string()), ("fields", pa.int32()), ("expected", pa.int32())]
+
+    def table(common: dict, rows: list[dict]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([common[n]] * len(rows) if n in common else [r.get(n) for r in rows], t) for n, t in types], [n for n, _ in types])
+
     for batch in batches:
-        for rec in batch.itertuples(index=False):
-            uid, name, fmt, data = int(rec.upload_id), rec.filename, rec.format, bytes(rec.content or b"")
-            delim, headers, records = parse_file(fmt, data)
-            out = [(uid, name, fmt, delim, "header", i, h, None, None) for i, h in enumerate(headers)]
-            n = 0
-            for kind, cells in records:
-                n += 1
-                out.append((uid, name, fmt, delim, kind, None, None, n, cells if kind == "row" else
-                            {"_line": (delim or ",").join(cells)}))
-                if len(out) >= _CHUNK:
-                    yield pd.DataFrame(out, columns=cols)
+        for i in range(batch.num_rows):
+            part = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
+            common, out = {n: part[n] for n in ("digest", "format", "delimiter")}, []
+            for row in _content(part):
+                out.append(row)
+                if len(out) == _CHUNK:
+                    yield table(common, out)
                     out = []
             if out:
-                yield pd.DataFrame(out, columns=cols)
+                yield table(common, out)
+
+
+def parse_contents(contents: DataFrame) -> DataFrame:
+    """Headers and records of different files (digest, format, content), see PARSED_SCHEMA."""
+    parts = contents.select("digest", "format", "content").mapInArrow(_cut, PART_SCHEMA)
+    return parts.repartition("digest", "part").mapInArrow(_parse, PARSED_SCHEMA)
+
+
+def parse_files(files: DataFrame, store: str | None = None) -> DataFrame:
+    """Headers and records of files (upload_id, filename, format, content): upload_id, filename and CONTENT_SCHEMA.
+
+    Files of equal content and format are parsed once. With `store`, the path of a table of parsed contents, only
+    contents that it lacks are parsed; they are added to it.
+    """
+    spark = files.sparkSession
+    named = files.withColumn("digest", F.concat_ws("-", "format", F.sha2("content", 256)))
+    contents = named.groupBy("digest", "format").agg(F.first("content").alias("content"))
+    if store is None:
+        parsed = parse_contents(contents).withColumn("parse", F.lit(None).cast("string"))
+    else:
+        parsed = saves.read(spark, store, CONTENT_SCHEMA)
+        fresh = contents.join(parsed.where("kind = 'file'").select("digest"), "digest", "left_anti")
+        if not named.join(parsed.where("kind = 'file'"), "digest", "left_anti").isEmpty():
+            saves.append(parse_contents(fresh).withColumn("parse", F.lit(saves.save_name())), store)
+            parsed = saves.read(spark, store, CONTENT_SCHEMA)
+        # Two jobs may have parsed the same content at the same time; the first one counts.
+        chosen = parsed.where("kind = 'file'").groupBy("digest").agg(F.min("parse").alias("parse"))
+        parsed = parsed.join(chosen, ["digest", "parse"], "left_semi")
+    return named.select("upload_id", "filename", "digest").join(parsed, "digest")
+
+
+def parse_uploads(uploads: DataFrame, store: str | None = None) -> DataFrame:
+    """Headers and records of every accepted upload, see `parse_files`."""
+    return parse_files(accepted_files(uploads), store)
+
+
+def headers_of(parsed: DataFrame) -> DataFrame:
+    """The header row of every parsed upload: one row per header with its ordinal."""
+    return parsed.where("kind = 'header'").select("upload_id", "filename", "format", "delimiter", "ordinal", "header")
+
+
+def rows_of(parsed: DataFrame) -> DataFrame:
+    """Data records of every parsed upload as header → cell maps; quarantined ones left out."""
+    return parsed.where("kind = 'row'").select("upload_id", "row_number", "format", "cells")
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Headers and records of every accepted upload (kinds: header, row, quarantine)."""
-    return accepted_files(uploads).mapInPandas(_parse_batches, PARSED_SCHEMA)
+def quarantined_of(parsed: DataFrame) -> DataFrame:
+    """Delimited records whose field count differs from the header's, with their text and place in the file."""
+    return parsed.where("kind = 'quarantine'").select("upload_id", "filename", "row_number", "line_number", "line", "fields", "expected")
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
-    """The header row of every accepted upload: one row per header with its ordinal."""
-    return parse_uploads(uploads).where(F.col("kind") == "header").select(
-        "upload_id", "filename", "format", "delimiter", "ordinal", "header")
+    return headers_of(parse_uploads(uploads))
 
 
 def upload_rows(uploads: DataFrame) -> DataFrame:
-    """Data records of every accepted upload as header → cell maps; quarantined lines left out."""
-    return parse_uploads(uploads).where(F.col("kind") == "row").select("upload_id", "row_number", "format", "cells")
+    return rows_of(parse_uploads(uploads))
 
 
 def quarantined_rows(uploads: DataFrame) -> DataFrame:
-    """CSV lines whose field count differs from the header's."""
-    return parse_uploads(uploads).where(F.col("kind") == "quarantine").select(
-        "upload_id", "filename", "row_number", F.col("cells")["_line"].alias("line"))
+    return quarantined_of(parse_uploads(uploads))
 
 
 def export_files(spark, paths: str | list[str]) -> DataFrame:
@@ -232,16 +277,13 @@ def export_files(spark, paths: str | list[str]) -> DataFrame:
     parser serves a landing zone of thousands of exports.
     """
     raw = spark.read.format("binaryFile").load(paths)
-    fmt = F.when(extension(F.col("path")) == "json", "json") \
-        .when(extension(F.col("path")).isin("xlsx", "xls"), "xlsx").otherwise("csv")
-    return raw.select(F.xxhash64("path").alias("upload_id"), F.col("path").alias("filename"), fmt.alias("format"),
-                      "content")
+    return raw.select(F.xxhash64("path").alias("upload_id"), F.col("path").alias("filename"), _format(F.col("path")).alias("format"), "content")
 
 
-def read_exports(spark, paths: str | list[str]) -> DataFrame:
-    """Headers and records of export files on storage (kinds: header, row, quarantine).
+def read_exports(spark, paths: str | list[str], store: str | None = None) -> DataFrame:
+    """Headers and records of export files on storage, see `parse_files`.
 
     CSV delimiters are detected per file from its header line; text is strict
     UTF-8, else Latin-1; JSON accepts an array, an object with `data`, or one record.
     """
-    return export_files(spark, paths).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return parse_files(export_files(spark, paths), store)
