@@ -1,19 +1,30 @@
-"""Previous-row lookups per key without one window partition per key.
+"""Previous rows, positions and sessions per key without one window partition per key.
 
-A lobby door or a scripted badge can hold a large share of all rows, and a
-`Window.partitionBy(key)` would put all of them into one task. The helpers here
-partition by (key, date) instead, then repair the first row of every day with
-the last row of the key's previous active day. That repair uses a window over
-per-day summaries, whose size is the number of active days, not rows.
+A lobby door or a scripted badge can hold a large share of all rows, and a `Window.partitionBy(key)` would put
+all of them into one task. Here a key's rows are cut into slices of SLICE_SECONDS. How many swipes one door or
+badge can have in that time does not grow with the data. Each slice is ordered by itself and then
+continues from a small summary of the slices before it, which joins on the slice's own partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
 
+SLICE_SECONDS = 3600
+
+
+def _slice(ts: str) -> Column:
+    return F.floor(E.micros(ts) / (SLICE_SECONDS * 1_000_000))
+
+
+def _continued(rows: DataFrame, key: str, summary: list[Column], before: list[Column]) -> DataFrame:
+    """The rows with what `before` derives for their slice from the summaries of the key's earlier slices."""
+    slices = rows.groupBy(key, "_slice").agg(*summary)
+    return rows.join(slices.select(key, "_slice", *before), [key, "_slice"])
+
 
 def with_previous(df: DataFrame, key: str, carry: list[str], order: tuple[str, str] = ("timestamp", "event_id"),
                   prefix: str = "prev_") -> DataFrame:
@@ -23,52 +34,21 @@ def with_previous(df: DataFrame, key: str, carry: list[str], order: tuple[str, s
     """
     ts, tie = order
     cols = list(dict.fromkeys([ts, tie, *carry]))
-    rows = df.where(F.col(key).isNotNull()).withColumn("_day", E.event_date(ts))
-    w = Window.partitionBy(key, "_day").orderBy(ts, tie)
-    for c in cols:
-        rows = rows.withColumn(prefix + c, F.lag(c).over(w))
-    rows = rows.withColumn("_first_of_day", F.row_number().over(w) == 1)
-
-    last = rows.groupBy(key, "_day").agg(
-        F.max_by(F.struct(*cols), F.struct(ts, tie)).alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_day")  # one row per active day of the key
-    prev_day = last.select(key, "_day", F.lag("_last").over(by_key).alias("_pl"))
-
-    firsts = rows.where("_first_of_day").drop(*[prefix + c for c in cols]) \
-        .join(prev_day, [key, "_day"], "left")
-    for c in cols:
-        firsts = firsts.withColumn(prefix + c, F.col("_pl")[c])
-    firsts = firsts.drop("_pl")
-    rest = rows.where(~F.col("_first_of_day"))
-    return rest.unionByName(firsts).drop("_day", "_first_of_day")
-
-
-def with_sequence(df: DataFrame, key: str, order: tuple[str, str] = ("timestamp", "event_id"),
-                  start_flag: str | None = None, counted: tuple[str, ...] = ()) -> DataFrame:
-    """Add `seq` (1-based position of the row within its key) and running counts.
-
-    `start_flag` names a boolean column whose running count (the row included)
-    becomes `run`; each boolean column in `counted` gets `run_<name>` the same way.
-    """
-    ts, tie = order
-    flags = ([(start_flag, "run")] if start_flag else []) + [(c, f"run_{c}") for c in counted]
-    rows = df.where(F.col(key).isNotNull()).withColumn("_day", E.event_date(ts))
-    w = Window.partitionBy(key, "_day").orderBy(ts, tie)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_rn", F.row_number().over(w))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, (flag, _) in enumerate(flags):
-        rows = rows.withColumn(f"_r{i}", F.sum(F.col(flag).cast("long")).over(running))
-        aggs.append(F.sum(F.col(flag).cast("long")).alias(f"_s{i}"))
-    per_day = rows.groupBy(key, "_day").agg(*aggs)
-    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
-                             *[F.coalesce(F.sum(f"_s{i}").over(before), F.lit(0)).alias(f"_o{i}")
-                               for i in range(len(flags))])
-    out = rows.join(offsets, [key, "_day"], "left").withColumn("seq", F.col("_n0") + F.col("_rn"))
-    for i, (_, name) in enumerate(flags):
-        out = out.withColumn(name, F.col(f"_o{i}") + F.col(f"_r{i}")).drop(f"_o{i}", f"_r{i}")
-    return out.drop("_day", "_rn", "_n0")
+    rows = df.where(F.col(key).isNotNull()).withColumn("_slice", _slice(ts))
+    by_key = Window.partitionBy(key).orderBy("_slice")  # one row per slice of the key
+    out = _continued(rows, key, [F.max_by(F.struct(*cols), F.struct(ts, tie)).alias("_last")], [F.lag("_last").over(by_key).alias("_before")])
+    w = Window.partitionBy(key, "_slice").orderBy(ts, tie)
+    found = F.coalesce(F.lag(F.struct(*cols)).over(w), F.col("_before"))
+    return out.withColumn("_previous", found).select("*", *[F.col("_previous")[c].alias(prefix + c) for c in cols]).drop("_previous", "_before", "_slice")
+
+
+def with_sequence(df: DataFrame, key: str, order: tuple[str, str] = ("timestamp", "event_id")) -> DataFrame:
+    """Add `seq`, the position of the row within its key from 1; rows with a null key are dropped."""
+    rows = df.where(F.col(key).isNotNull()).withColumn("_slice", _slice(order[0]))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    out = _continued(rows, key, [F.count("*").alias("_n")], [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")])
+    w = Window.partitionBy(key, "_slice").orderBy(*order)
+    return out.withColumn("seq", F.col("_before") + F.row_number().over(w)).drop("_before", "_slice")
 
 
 def gap_seconds(prev: str = "prev_timestamp", cur: str = "timestamp"):
@@ -82,32 +62,22 @@ def sessionized(df: DataFrame, key: str, gap_us: int, order: tuple[str, str] = (
     is strictly over `gap_us` microseconds (the key's first row always does).
 
     Adds `run` (session number from 1) and `run_<c>` (running count of the
-    boolean column c, the row included) for each name in `counted`. One window
-    pass over (key, date) partitions, a per-day summary that shares their
-    partitioning, and one window over the key's active days.
+    boolean column c, the row included) for each name in `counted`.
     """
     ts, tie = order
-    rows = df.where(F.col(key).isNotNull()).withColumn("_day", E.event_date(ts))
-    w = Window.partitionBy(key, "_day").orderBy(ts, tie)
+    w = Window.partitionBy(key, "_slice").orderBy(ts, tie)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = E.micros(ts) - E.micros(F.lag(ts).over(w))
-    rows = rows.withColumn("_flag", F.coalesce((gap > F.lit(gap_us)).cast("long"), F.lit(0)))
-    rows = rows.withColumn("_local", F.sum("_flag").over(running))
-    for c in counted:
-        rows = rows.withColumn(f"_l_{c}", F.sum(F.col(c).cast("long")).over(running))
-    day = rows.groupBy(key, "_day").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_flag").alias("_lt"),
-        *[F.sum(F.col(c).cast("long")).alias(f"_t_{c}") for c in counted])
-    dw = Window.partitionBy(key).orderBy("_day")  # one row per active day of the key
-    before = dw.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last").over(dw)
-    day = day.withColumn("_ff", F.when(prev_last.isNull(), F.lit(1)).otherwise(
-        ((E.micros("_first") - E.micros(prev_last)) > F.lit(gap_us)).cast("int")).cast("long"))
-    day = day.withColumn("_off", F.coalesce(F.sum(F.col("_lt") + F.col("_ff")).over(before), F.lit(0)))
-    for c in counted:
-        day = day.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)))
-    day = day.select(key, "_day", "_ff", "_off", *[f"_o_{c}" for c in counted])
-    out = rows.join(day, [key, "_day"]).withColumn("run", F.col("_off") + F.col("_ff") + F.col("_local"))
+    rows = df.where(F.col(key).isNotNull()).withColumn("_slice", _slice(ts))
+    rows = rows.withColumn("_starts", F.coalesce((E.micros(ts) - E.micros(F.lag(ts).over(w)) > F.lit(gap_us)).cast("long"), F.lit(0)))
+    slices = rows.groupBy(key, "_slice").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_starts").alias("_inner"),
+                                             *[F.count_if(c).alias(f"_n_{c}") for c in counted])
+    by_key = Window.partitionBy(key).orderBy("_slice")  # one row per slice of the key
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    apart = E.micros("_first") - E.micros(F.lag("_last").over(by_key)) > F.lit(gap_us)
+    slices = slices.withColumn("_opens", F.coalesce(apart, F.lit(True)).cast("long"))
+    slices = slices.select(key, "_slice", (F.col("_opens") + F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(earlier), F.lit(0))).alias("_before"),
+                           *[F.coalesce(F.sum(f"_n_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in counted])
+    out = rows.join(slices, [key, "_slice"]).withColumn("run", F.col("_before") + F.sum("_starts").over(running))
     for c in counted:
-        out = out.withColumn(f"run_{c}", F.col(f"_o_{c}") + F.col(f"_l_{c}")).drop(f"_l_{c}", f"_o_{c}")
-    return out.drop("_day", "_flag", "_local", "_ff", "_off")
+        out = out.withColumn(f"run_{c}", F.col(f"_before_{c}") + F.sum(F.col(c).cast("long")).over(running))
+    return out.drop("_slice", "_starts", "_before", *[f"_before_{c}" for c in counted])

@@ -16,10 +16,14 @@ from badgeworks.functions import events as E
 from badgeworks.functions.stats import quantiles, with_scalars
 from badgeworks.operators import anomalies as A
 from badgeworks.operators import behavior, learned, queries, security, trends
-from badgeworks.session import checkpoint_dir, scratch_path
+from badgeworks.session import checkpoint_dir, model_path, scratch_path
+from badgeworks.sources import saves
 from badgeworks.tables import canonical, load
 
 
+NEW_SINCE = "2024-03-01 00:00:00"
+
+
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """The canonical events, materialised once for jobs that read them many times."""
     checkpoint_dir(spark)
@@ -126,10 +130,29 @@ def one_class_outliers(spark: SparkSession, root: str) -> DataFrame:
     return learned.one_class_outliers(A.hourly_features(canonical(spark, root)), "hour_start", A.HOURLY_FEATURES, 0.05)
 
 
+def clusters_fitted_on(people: DataFrame) -> DataFrame:
+    """Clusters of the people, saved for later sessions and read back."""
+    spark = people.sparkSession
+    kept = model_path(spark, "person-clusters")
+    save = saves.append(learned.fit_clusters(people, behavior.FEATURES), kept)
+    return saves.read_one(spark, kept, learned.CLUSTERS_SCHEMA, save)
+
+
 def cluster_people(spark: SparkSession, root: str) -> DataFrame:
-    """K-means clusters of people on standardised behaviour features, with labels; the model is saved."""
-    feats = behavior.person_features(prepared(spark, root))
-    return learned.cluster_people(feats, behavior.FEATURES, model_path=scratch_path(spark, "person-clusters"))
+    """K-means clusters of people on standardised behaviour features, with labels; the clusters are saved."""
+    people = behavior.person_features(prepared(spark, root))
+    return learned.assign_clusters(people, clusters_fitted_on(people))
+
+
+def score_new_people(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters fitted on the people seen before NEW_SINCE, and the nearest one for everybody who came later."""
+    ev = prepared(spark, root)
+    known = behavior.person_features(ev.where(F.col("timestamp") < F.lit(NEW_SINCE).cast("timestamp_ntz")))
+    clusters = clusters_fitted_on(known)
+    new = behavior.person_features(ev).join(known.select("person_id"), "person_id", "left_anti")
+    people = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return learned.assign_clusters(people, clusters).join(people.select("person_id", "is_new"), "person_id") \
+        .select("person_id", "is_new", "cluster", "label")
 
 
 def _rule(src: DataFrame, category: str, rule: str, cond, text) -> DataFrame:

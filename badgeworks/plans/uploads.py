@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.operators import doors, loads, mapping, suggestions
-from badgeworks.session import checkpoint_dir, scratch_path
+from badgeworks.session import checkpoint_dir, model_path, scratch_path
+from badgeworks.sources import saves
 from badgeworks.sources import uploads as U
 from badgeworks.tables import load
 
@@ -124,13 +125,12 @@ def suggestion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_model(spark: SparkSession, root: str) -> DataFrame:
-    """Naive Bayes field prediction for every upload header, trained on the confirmed mappings."""
-    classes, weights = mapping.train_header_model(load(spark, root, "mapping_history"))
-    model = scratch_path(spark, "header-model")
-    classes.write.mode("overwrite").parquet(model + "/classes")
-    weights.write.mode("overwrite").parquet(model + "/weights")
-    classes, weights = spark.read.parquet(model + "/classes"), spark.read.parquet(model + "/weights")
-    return mapping.predict_headers(upload_headers(spark, root), classes, weights)
+    """Naive Bayes field prediction for every upload header, trained on the confirmed mappings; the model is saved."""
+    found = []
+    for name, part in zip(("header-fields", "header-tokens"), mapping.train_header_model(load(spark, root, "mapping_history"))):
+        kept = model_path(spark, name)
+        found.append(saves.read_one(spark, kept, part.schema, saves.append(part, kept)))
+    return mapping.predict_headers(upload_headers(spark, root), *found)
 
 
 def classify_devices(spark: SparkSession, root: str) -> DataFrame:

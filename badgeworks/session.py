@@ -67,3 +67,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint folder for a job's own intermediate output."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def model_path(spark: SparkSession, name: str) -> str:
+    """Where the fits of the model `name` are kept for later sessions, under the checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "models", name)

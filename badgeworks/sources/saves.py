@@ -67,6 +67,12 @@ def read(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFra
     return spark.read.schema(schema).parquet(*[os.path.join(table, "rows", s) for s in live])
 
 
+def read_one(spark: SparkSession, table: str, schema: T.StructType | str, save: str | None = None) -> DataFrame:
+    """The rows of one save, the newest unless named: for tables such as stored models, where each save stands alone."""
+    save = save or live_saves(spark, table)[-1]
+    return spark.read.schema(schema).parquet(os.path.join(table, "rows", save))
+
+
 def merge(spark: SparkSession, table: str, schema: T.StructType | str) -> None:
     """Rewrite all saves as one. The folders of the old ones stay for readers that have begun with them."""
     live = live_saves(spark, table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from badgeworks.operators import learned, mapping
 from badgeworks.operators.behavior import FEATURES
+from badgeworks.sources import saves
 
 
 def _points(spark, n=300, outliers=6, seed=5):
@@ -68,6 +69,26 @@ def test_kmeans_recovers_planted_groups(spark):
     assert out["P002"]["label"].startswith("high")
 
 
+def _people(spark, rows):
+    return spark.createDataFrame(rows, "person_id string, " + ", ".join(f"{c} double" for c in FEATURES))
+
+
+def test_new_people_join_stored_clusters(spark, tmp_path):
+    known = [(f"P{i}", 10.0 + 200 * (i % 2), 2.0, 1.0, 0.5 * (i % 2), 0.9, 0.99, 5.0, 0.9) for i in range(8)]
+    table = str(tmp_path / "clusters")
+    first = saves.append(learned.fit_clusters(_people(spark, known), FEATURES, starts=2), table)
+    stored = saves.read_one(spark.newSession(), table, learned.CLUSTERS_SCHEMA)
+    # Far beyond all known people, and one whose constant features differ from everybody's.
+    new = _people(spark, [("N1", 9000.0, 2.0, 1.0, 0.5, 0.9, 0.99, 5.0, 0.9), ("N2", 12.0, 99.0, 99.0, 0.0, 0.0, 0.0, 0.0, 0.0)])
+    found = {r["person_id"]: (r["cluster"], r["label"]) for r in learned.assign_clusters(new, stored).collect()}
+    assert found == {"N1": (1, "high_business_high"), "N2": (0, "low_business_high")}
+    assert saves.read_one(spark, table, learned.CLUSTERS_SCHEMA, first).exceptAll(stored).count() == 0
+    centroids = {r["cluster"]: r["centroid"][0] for r in stored.collect()}
+    assert centroids == {0: pytest.approx(-1.0), 1: pytest.approx(1.0)}
+    none = learned.fit_clusters(_people(spark, known[:2]), FEATURES)
+    assert none.count() == 0 and learned.assign_clusters(new, none).count() == 0
+
+
 def _history(spark):
     rows = [
         ("fp1", dt.datetime(2024, 4, 1), "a.csv", ["door_id", "timestamp", "user"], [("user", "person_id")], 3, 10),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from badgeworks.functions.ordering import with_previous, with_sequence
+from badgeworks.functions.ordering import _slice, sessionized, with_previous, with_sequence
 from badgeworks.functions.stats import quantiles
 from badgeworks.operators import anomalies, behavior, clean, queries
 from tests.events_fixture import raw_frame
@@ -32,6 +32,34 @@ def test_with_sequence_matches_row_number(ev):
     assert sorted(plain.collect()) == sorted(ours.collect())
 
 
+@pytest.fixture(scope="module")
+def busy(spark):
+    """One key holds half of 24,000 rows, spread over ten days with ties and long pauses."""
+    rows = spark.range(24_000).select(
+        F.format_string("e%06d", F.col("id")).alias("event_id"), F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 4001).alias("k"),
+        F.timestamp_micros((F.pmod(F.xxhash64("id"), F.lit(864_000)) + 1_700_000_000) * 1_000_000).cast("timestamp_ntz").alias("timestamp"),
+        (F.col("id") % 3 == 0).alias("odd"))
+    return rows.cache()
+
+
+def test_a_busy_key_equals_plain_windows(busy):
+    w = Window.partitionBy("k").orderBy("timestamp", "event_id")
+    gap = F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(F.lag("timestamp").over(w).cast("timestamp"))
+    plain = busy.withColumn("p", F.lag("event_id").over(w)).withColumn("s", F.row_number().over(w)).withColumn("gap", gap) \
+        .withColumn("run", F.sum(F.when(F.col("gap") <= 120_000_000, 0).otherwise(1)).over(w)).withColumn("odds", F.sum(F.col("odd").cast("int")).over(w))
+    expected = {r["event_id"]: (r["p"], r["s"], r["run"], r["odds"]) for r in plain.collect()}
+    previous = {r["event_id"]: r["prev_event_id"] for r in with_previous(busy, "k", ["odd"]).collect()}
+    place = {r["event_id"]: r["seq"] for r in with_sequence(busy, "k").collect()}
+    runs = {r["event_id"]: (r["run"], r["run_odd"]) for r in sessionized(busy, "k", 120_000_000, counted=("odd",)).collect()}
+    assert {i: (previous[i], place[i], *runs[i]) for i in previous} == expected
+
+
+def test_a_busy_key_is_spread_over_the_tasks(busy):
+    dealt = busy.withColumn("_slice", _slice("timestamp")).repartition(8, "k", "_slice")
+    sizes = sorted(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
+
+
 def test_quantiles_match_numpy(spark):
     import numpy as np
     vals = [1, 1, 2, 3, 3, 3, 7, 10, 10, 42]
