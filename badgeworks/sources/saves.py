@@ -25,6 +25,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` whose writers have finished."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if fs.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS")))
+
+
 def live_saves(spark: SparkSession, table: str) -> list[str]:
     """Names of the saves that make up the table, oldest first.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgeworks.operators import clean
+from badgeworks.sources import saves
 from badgeworks.streaming import ingest, live, rate_limit
 from tests.events_fixture import raw_rows
 from badgeworks.tables import RAW_EVENT_SCHEMA
@@ -53,6 +54,31 @@ def test_earlier_copy_in_a_later_batch_wins(spark):
     assert [r["timestamp"] for r in ingest.read_store(spark, store).collect()] == [row[1] - day]
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_live_results_follow_the_settled_events(spark, parts):
+    """Late earlier copies, some at another door or by another person, arrive in later batches."""
+    rows = [r for r in raw_rows(160, seed=8) if r[1] is not None]
+    copies = [(r[0], r[1] - dt.timedelta(minutes=20 + i), "EMP-other" if i % 2 else r[2], *r[3:]) for i, r in enumerate(rows[::6]) if r[0]]
+    late = max(r[-1] for r in rows if r[-1])
+    rows += [(*c[:-1], late + dt.timedelta(seconds=i)) for i, c in enumerate(copies)]
+    store, ckpt = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="ckpt-")
+    feed = ingest.read_feed(spark, _write_files(spark, rows, parts) + "/*", files_per_batch=1)
+    ingest.start_ingest(feed, store, ckpt, compact_every=3).awaitTermination()
+    want = clean.canonical_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    got = ingest.read_store(spark, store)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert len(saves.complete_folders(spark, os.path.join(store, "dates"))) == parts // 3
+
+    stream = spark.readStream.schema(ingest.CHANGE_SCHEMA).option("maxFilesPerTrigger", 40).parquet(ingest.changes(store))
+    log, alerts = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="log-")
+    live.start_live_summary(stream, log, tempfile.mkdtemp(prefix="ckpt-")).awaitTermination()
+    columns = live.window_summary(want).columns
+    assert sorted(live.current_summary(spark, log).select(*columns).collect()) == sorted(live.window_summary(want).collect())
+    live.start_gap_alerts(stream, alerts, tempfile.mkdtemp(prefix="ckpt-")).awaitTermination()
+    norm = [F.col("kind"), F.col("event_id"), F.col("key"), F.col("timestamp"), F.round("gap_seconds", 6)]
+    assert sorted(live.current_alerts(spark, alerts).select(*norm).collect()) == sorted(live.batch_gap_alerts(want).select(*norm).collect())
+
+
 def test_restart_adds_nothing(spark, feed):
     rows, folder = feed
     store, ckpt = _ingest(spark, folder)
