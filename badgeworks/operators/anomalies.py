@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
 from badgeworks.functions.ordering import with_previous, with_sequence
-from badgeworks.functions.stats import with_scalars, z_star
+from badgeworks.functions.stats import values_at, with_scalars, z_star
 
 FINDING_COLUMNS = [
     ("category", "string"), ("type", "string"), ("severity", "string"), ("confidence", "double"),
@@ -369,9 +369,12 @@ def findings_summary(findings: DataFrame) -> DataFrame:
         .select(F.lit("severity").alias("grouping"), "value", "findings")
     by_type = findings.groupBy(F.col("type").alias("value")).agg(F.count(F.lit(1)).alias("findings")) \
         .select(F.lit("type").alias("grouping"), "value", "findings")
+    # With an even number of findings, the median lies between the two in the middle.
+    middle = values_at(findings.withColumn("_all", F.lit(1)), "_all", "confidence", {"low": lambda n: F.floor((n - 1) / 2), "high": lambda n: F.floor(n / 2)})
     total = findings.agg(F.count(F.lit(1)).alias("findings"), F.avg("confidence").alias("mean_confidence"),
-                         F.median("confidence").alias("median_confidence"), F.min("confidence").alias("min_confidence"),
-                         F.max("confidence").alias("max_confidence"))
+                         F.min("confidence").alias("min_confidence"), F.max("confidence").alias("max_confidence"))
+    total = total.join(F.broadcast(middle), F.lit(True), "left") \
+        .select("findings", "mean_confidence", ((F.col("low") + F.col("high")) / 2).alias("median_confidence"), "min_confidence", "max_confidence")
     parts = by_sev.unionByName(by_type, allowMissingColumns=True).unionByName(
         total.select(F.lit("total").alias("grouping"), F.lit(None).cast("string").alias("value"), "*"),
         allowMissingColumns=True)

@@ -245,7 +245,7 @@ def common_sequences(ev: DataFrame, k: int = 10) -> DataFrame:
     """Most common whole-session door paths (sessions with at least 2 events).
 
     Paths are compared by an order-sensitive fingerprint summed per session
-    (two independent 31-bit position hashes plus the length), which combines
+    (two independent 64-bit position hashes plus the length), which combines
     map-side, so a very long session never becomes one array; only the
     winning paths are materialised. The sessionised rows feed several
     branches and are checkpointed once.
@@ -257,10 +257,8 @@ def common_sequences(ev: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.col("run_has_door") - F.col("has_door").cast("long")).alias("_b"))
     doors = rows.where("has_door").join(sess.select(PERSON, "sess", "_b"), [PERSON, "sess"]) \
         .withColumn("pos", F.col("run_has_door") - F.col("_b") - 1)
-    h1 = F.pmod(F.xxhash64(F.lit("p1"), F.col("door_id"), F.col("pos")), F.lit(2147483647))
-    h2 = F.pmod(F.hash(F.lit("p2"), F.col("door_id"), F.col("pos")).cast("long"), F.lit(2147483647))
-    fp = doors.groupBy(PERSON, "sess").agg(F.sum(h1).alias("f1"), F.sum(h2).alias("f2"),
-                                          F.count(F.lit(1)).alias("len"))
+    h1, h2 = (F.xxhash64(F.lit(seed), F.col("door_id"), F.col("pos")).cast("decimal(20,0)") for seed in (1, 2))
+    fp = doors.groupBy(PERSON, "sess").agg(F.sum(h1).alias("f1"), F.sum(h2).alias("f2"), F.count(F.lit(1)).alias("len"))
     counted = sess.where(F.col("n") >= 2).join(fp, [PERSON, "sess"], "left").fillna(0, ["f1", "f2", "len"])
     paths = counted.groupBy("f1", "f2", "len").agg(
         F.count(F.lit(1)).alias("sessions"), F.min(F.struct(PERSON, "sess")).alias("rep"))

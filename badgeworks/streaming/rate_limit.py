@@ -2,8 +2,10 @@
 trailing window and block it for two windows.
 
 A decision depends on the client's earlier decisions (refused requests never
-count), so it is a sequential scan per client, not a window count. The batch
-replay runs the scan per client in `applyInPandas`; the stream keeps the
+count), so it is a sequential scan per client, not a window count. After a pause
+of two windows nothing of a client's past matters any more, so the batch replay
+cuts its requests there and scans the pieces side by side in `applyInPandas`. The
+stream keeps the
 client's accepted timestamps inside the window and its block end as state in
 `applyInPandasWithState`, so micro-batches and restarts give the same
 decisions as the replay when requests arrive in time order.
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from badgeworks.functions import events as E
+from badgeworks.functions.ordering import sessionized
 
 OUT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("client_ip", T.StringType()),
@@ -63,7 +66,10 @@ def rate_limit_flags(requests: DataFrame, n: int = 100, window_s: int = 60) -> D
         return pd.DataFrame({"request_id": pdf["request_id"].values, "client_ip": pdf["client_ip"].values,
                              "timestamp": pdf["timestamp"].values, "allowed": allowed, "reason": reason})
 
-    return _prepare(requests).groupBy("client_ip").applyInPandas(scan, OUT_SCHEMA)
+    # Requests without an address count as those of one client.
+    client = F.coalesce(F.concat(F.lit("ip "), F.col("client_ip")), F.lit("none"))
+    pieces = sessionized(_prepare(requests).withColumn("_client", client), "_client", bu, order=("timestamp", "request_id"))
+    return pieces.groupBy("_client", "run").applyInPandas(scan, OUT_SCHEMA)
 
 
 def rate_limit_stream(requests: DataFrame, n: int = 100, window_s: int = 60) -> DataFrame:

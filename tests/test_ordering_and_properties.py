@@ -1,11 +1,14 @@
 """Skew-safe look-backs equal plain windows; results do not depend on partitioning."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from badgeworks.functions.ordering import _slice, sessionized, with_previous, with_sequence
-from badgeworks.functions.stats import quantiles
+from badgeworks.functions.stats import quantiles, values_at
 from badgeworks.operators import anomalies, behavior, clean, queries
 from tests.events_fixture import raw_frame
 from tests.oracle import rows_of_spark
@@ -69,6 +72,32 @@ def test_quantiles_match_numpy(spark):
         assert q[name] == pytest.approx(float(np.percentile(vals, p * 100)))
 
 
+def test_values_at_places_equal_a_sorted_list(spark):
+    rnd = random.Random(6)
+    groups = {
+        "continuous": [rnd.lognormvariate(0, 4) * rnd.choice([-1, 1]) for _ in range(4001)],
+        "close": [1000 + i * 1e-9 for i in range(900)] + [999.9999999999999, 1000.0],
+        "same": [0.1] * 500 + [0.3], "odd": [0.0, float("inf"), float("-inf"), 5e-324, -5e-324, 1e308, float("nan")], "one": [7.5]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values] + [("one", None)], "g string, v double").repartition(5)
+    places = {"first": lambda n: n - n, "p95": lambda n: F.least(F.floor(n * 0.95), n - 1), "middle": lambda n: F.floor(n / 2), "last": lambda n: n - 1}
+    found = {r["g"]: [str(r[p]) for p in places] for r in values_at(df, "g", "v", places).collect()}
+    for g, values in groups.items():
+        ordered, n = sorted(values, key=lambda v: (math.isnan(v), v)), len(values)
+        assert found[g] == [str(ordered[i]) for i in (0, min(int(n * 0.95), n - 1), n // 2, n - 1)], g
+
+
+def test_findings_roll_ups(spark):
+    rows = [("a", "high", 0.9), ("a", "high", 0.5), ("b", "low", 0.1), ("b", "critical", 0.6)]
+    findings = spark.createDataFrame(rows, "type string, severity string, confidence double")
+    found = {(r["grouping"], r["value"]): r for r in anomalies.findings_summary(findings).collect()}
+    assert {k: r["findings"] for k, r in found.items()} == {
+        ("severity", "high"): 2, ("severity", "low"): 1, ("severity", "critical"): 1, ("type", "a"): 2, ("type", "b"): 2, ("total", None): 4}
+    total = found["total", None]
+    assert [round(total[f"{n}_confidence"], 9) for n in ("mean", "median", "min", "max")] == [0.525, 0.55, 0.1, 0.9]
+    none = {r["grouping"]: r for r in anomalies.findings_summary(findings.limit(0)).collect()}
+    assert none["total"]["findings"] == 0 and none["total"]["median_confidence"] is None
+
+
 def test_sessions_cover_all_events(ev):
     s = behavior.sessionize(ev).agg(F.sum("events")).first()[0]
     assert s == ev.where(F.col("person_id").isNotNull()).count()

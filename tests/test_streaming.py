@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -165,6 +166,25 @@ def test_rate_limit_batch_and_stream(spark):
     assert sgot == want
 
 
+def test_rate_limit_cuts_a_client_at_pauses_and_survives_a_restart(spark):
+    rnd, at, reqs = random.Random(4), dt.datetime(2024, 4, 1), []
+    for i in range(1200):
+        # Bursts with pauses a little under, at and over twice the window of 10 s.
+        at += dt.timedelta(seconds=rnd.choice([19.999, 20, 20.001, 35]) if i % 60 == 59 else rnd.choice([0, 0.1, 0.3]))
+        reqs.append((i, "10.20.0.1" if i % 7 else None, at))
+    df = spark.createDataFrame(reqs, "request_id bigint, client_ip string, timestamp timestamp_ntz")
+    want = _replay([(i, ip or "", ts) for i, ip, ts in reqs], 20, 10)
+    assert {r["request_id"]: (r["allowed"], r["reason"]) for r in rate_limit.rate_limit_flags(df, 20, 10).collect()} == want
+    feed, out, ckpt = tempfile.mkdtemp(prefix="req-"), os.path.join(tempfile.mkdtemp(prefix="out-"), "flags"), tempfile.mkdtemp(prefix="ckpt-")
+    for k in range(3):  # a new query from the same checkpoint for each file
+        spark.createDataFrame(reqs[k * 400:(k + 1) * 400], df.schema).coalesce(1).write.parquet(f"{feed}/p{k}")
+        stream = spark.readStream.schema(df.schema).parquet(feed + "/*")
+        rate_limit.rate_limit_stream(stream, 20, 10).writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
+            .trigger(availableNow=True).start().awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == len(reqs) and {r["request_id"]: (r["allowed"], r["reason"]) for r in rows} == want
+
+
 def test_live_summary_restart_does_not_double_count(spark, feed):
     rows, _ = feed
     ev = clean.canonical_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
