@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeworks.session import scratch_path
@@ -15,9 +16,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """The table, stored with a number of its own for every row in the column `name`."""
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of the table has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """The table with a column that numbers its rows, the same whenever it is read, and that column's name.
+
+    The number comes from a row's file and its place in it, so texts are not copied. Only a table that does not
+    come from Parquet files is written first.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = stored(df, "rows")
+    name, file = free_name(df, "_row"), free_name(df, "_file")
+    # One row for each file; the session's planner lists them all as well.
+    files = df.select(F.col("_metadata.file_path").alias(file)).distinct().withColumn(name, F.row_number().over(Window.orderBy(file)).cast("long"))
+    rows = df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(free_name(df, "_place")))
+    number = F.shiftleft(F.col(name), 40) + F.col(rows.columns[-1])
+    return rows.join(F.broadcast(files), file).select(*[F.col(f"`{c}`") for c in df.columns], number.alias(name)), name
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -269,3 +269,26 @@ def test_a_null_id_leaves_near_copies_linked(spark):
     rows = [(None, "another text of its own"), (5, text), (3, text + " more"), (None, text + " end")]
     found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found if r["n_shingles"] > 1) == [(0, 3), (3, 3), (5, 3)]
+
+
+def test_stages_keep_extra_columns_and_take_empty_tables(spark, docs, tmp_path):
+    extra = ["_row", "_file", "_place", "_part", "_due", "_size", "size", "target"]
+    wide = docs.select("*", *[F.concat(F.lit(c), F.col("doc_id")).alias(c) for c in extra])
+    wide.write.parquet(str(tmp_path / "wide"))
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for table in (wide, spark.read.parquet(str(tmp_path / "wide"))):
+        for stage in (lambda d: toxicity.without_toxic(d, labels), lambda d: corpus_pipeline.drop_near_copies(spark, d, ""), lambda d: corpus_pipeline.mix(spark, d, "")):
+            kept = stage(table)
+            assert kept.columns == table.columns
+            rows = kept.collect()
+            assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in extra)
+            assert stage(table.limit(0)).count() == 0
+
+
+def test_the_whole_pipeline_accounts_for_every_document(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    copies = {i for i, text, *_ in corpus() if text == corpus()[0][1]}
+    packed = {r["doc_id"] for r in pieces}
+    assert len(packed & copies) == 1 and all(r["offset"] + r["length"] <= 2048 for r in pieces)
