@@ -3,10 +3,10 @@
 import pytest
 
 from badgeworks import sql
-from badgeworks.plans import doors, events, registers, uploads
+from badgeworks.plans import doors, events, registers, sites, uploads
 from tests.oracle import assert_same, duck
 
-JOBS = {n: getattr(m, n) for m in (events, registers, uploads, doors) for n in dir(m)
+JOBS = {n: getattr(m, n) for m in (events, registers, uploads, doors, sites) for n in dir(m)
         if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__}
 NAMES = [n for n in sql.names() if n in JOBS]
 
