@@ -72,9 +72,12 @@ def append(rows: DataFrame, table: str, replaces: tuple[str, ...] = ()) -> str:
 def read(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """All rows of the table's complete saves; none if it has no save yet."""
     live = live_saves(spark, table)
-    if not live:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[os.path.join(table, "rows", s) for s in live])
+    return read_some(spark, table, schema, live) if live else spark.createDataFrame([], schema)
+
+
+def read_some(spark: SparkSession, table: str, schema: T.StructType | str, names: list[str]) -> DataFrame:
+    """The rows of the named saves."""
+    return spark.read.schema(schema).parquet(*[os.path.join(table, "rows", s) for s in names])
 
 
 def read_one(spark: SparkSession, table: str, schema: T.StructType | str, save: str | None = None) -> DataFrame:
