@@ -46,14 +46,18 @@ def plain_result() -> Column:
     return F.replace(F.col("access_result"), F.lit("Access "), F.lit(""))
 
 
-def earliest_copies(rows: DataFrame) -> DataFrame:
-    """One row per event_id: the earliest by timestamp, then ingested_at, then the other columns, nulls first."""
-    keep = [c for c in EVENT_COLUMNS if c not in ("event_id", "timestamp", "ingested_at", "is_standard")]
-    return rows.groupBy("event_id").agg(F.min(F.struct("timestamp", "ingested_at", *keep)).alias("r")).select("event_id", "r.*")
+def earliest_copies(rows: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """One row per event_id: the earliest by timestamp, then ingested_at, then the other columns, nulls first.
+
+    Only what decides on the asked `columns` is shuffled: the columns up to the last of them in that order.
+    """
+    order = ["timestamp", "ingested_at", *[c for c in EVENT_COLUMNS if c not in ("event_id", "timestamp", "ingested_at", "is_standard")]]
+    deciding = order[:max([order.index(c) for c in columns if c in order], default=0) + 1]
+    return rows.groupBy("event_id").agg(F.min(F.struct(*deciding)).alias("r")).select("event_id", "r.*")
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
-    """Clean and de-duplicate the raw event feed.
+def canonical_events(raw: DataFrame, columns: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """Clean and de-duplicate the raw event feed; returns the asked `columns` of every event.
 
     * rows with a null timestamp are dropped;
     * every exact `"Access "` is removed from `access_result`; `is_standard`
@@ -66,20 +70,24 @@ def canonical_events(raw: DataFrame) -> DataFrame:
     * rows without an `event_id` are all kept and get the id
       `gen-<md5 of the row>-<n>`, n numbering exact repeats. Repeats are counted
       with a partial aggregation and expanded again, so skew-free as well.
+      Where the id is not asked for, these rows pass as they are.
     """
-    base = raw.select(*RAW_EVENT_COLUMNS).where(F.col("timestamp").isNotNull())
-    best = earliest_copies(base.where(F.col("event_id").isNotNull()).withColumn("access_result", plain_result()))
-
-    unkeyed = base.where(F.col("event_id").isNull()).drop("event_id")
-    groups = unkeyed.groupBy(*[c for c in RAW_EVENT_COLUMNS if c != "event_id"]).agg(F.count(F.lit(1)).alias("_n"))
-    fp = row_fingerprint([c for c in RAW_EVENT_COLUMNS if c != "event_id"])
-    expanded = groups.withColumn("_occ", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))) \
-        .withColumn("event_id", F.concat(F.lit("gen-"), fp, F.lit("-"), F.col("_occ").cast("string")))
-
-    cols = [c for c in EVENT_COLUMNS if c != "is_standard"]
-    cleaned = best.select(*cols).unionByName(expanded.withColumn("access_result", plain_result()).select(*cols))
-    cleaned = cleaned.withColumn("is_standard", F.coalesce(F.col("access_result").isin(E.RESULTS), F.lit(False)))
-    return cleaned.select(*EVENT_COLUMNS)
+    source = ["access_result" if c == "is_standard" else c for c in columns]
+    base = raw.where(F.col("timestamp").isNotNull())
+    best = earliest_copies(base.where(F.col("event_id").isNotNull()).withColumn("access_result", plain_result()), source)
+
+    unkeyed = base.where(F.col("event_id").isNull())
+    if "event_id" in columns:
+        told_apart = [c for c in RAW_EVENT_COLUMNS if c != "event_id"]
+        groups = unkeyed.groupBy(*told_apart).agg(F.count(F.lit(1)).alias("_n"))
+        unkeyed = groups.withColumn("_occ", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))) \
+            .withColumn("event_id", F.concat(F.lit("gen-"), row_fingerprint(told_apart), F.lit("-"), F.col("_occ").cast("string")))
+
+    cols = list(dict.fromkeys(source))
+    cleaned = best.select(*cols).unionByName(unkeyed.withColumn("access_result", plain_result()).select(*cols))
+    if "is_standard" in columns:
+        cleaned = cleaned.withColumn("is_standard", F.coalesce(F.col("access_result").isin(E.RESULTS), F.lit(False)))
+    return cleaned.select(*columns)
 
 
 def classify_outcome(ev: DataFrame) -> DataFrame:

@@ -47,7 +47,10 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def canonical(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned, de-duplicated event table `ev` of the folder `root`."""
+def canonical(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The cleaned, de-duplicated event table `ev` of the folder `root`; with `columns`, only these.
+
+    Naming the columns that a report needs keeps the others out of the shuffle that removes repeated events.
+    """
     from badgeworks.operators.clean import canonical_events
-    return canonical_events(load(spark, root, "access_events"))
+    return canonical_events(load(spark, root, "access_events"), list(columns) or EVENT_COLUMNS)
