@@ -7,6 +7,7 @@ matrix product, of which each query keeps its best few; a ranking by query then
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +66,14 @@ def top_matches(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int
     Components become floor(scale * x). A query is compared with every row but itself (by vec_id);
     ties go to the smaller vec_id, and queries with fewer than `k` others get them all. Vectors that
     are null, or hold a null, NaN or infinite component, take no part; vectors of different length
-    have no product. Columns other than vec_id and embedding are ignored.
+    have no product. Columns other than vec_id and embedding are ignored. Where rows share a vec_id, each
+    is a candidate of its own and each different vector a query of its own; equal rows ask once.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select(
         F.col("vec_id").cast("long"), is_query.alias("asks"),
         F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("long")).alias("vector"))
-    queries = vectors.where("asks").select("vec_id", "vector")
+    queries = vectors.where("asks").select("vec_id", "vector").distinct()
     count = queries.count()
     asked = _tiles(queries.repartition(max(1, -(-count // QUERY_TILE))), QUERY_TILE)
     stored = _tiles(vectors.select("vec_id", "vector"), CANDIDATE_TILE)
@@ -87,17 +89,18 @@ def top_matches(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int
                 q_ids, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
                 a = np.frombuffer(q_cells, np.int64).reshape(len(q_ids), width)
                 b = np.frombuffer(cells, np.int64).reshape(len(ids), width)
+                mark = np.frombuffer(b"".join(blake2b(v.tobytes(), digest_size=8).digest() for v in a), np.int64)
                 for at in range(0, len(q_ids), 256):
                     own = q_ids[at:at + 256]
                     score = _product(a[at:at + 256], b)
                     order = _first(score, own[:, None] == ids[None, :], k)
                     asker, place = np.nonzero(order >= 0)
                     found = order[asker, place]
-                    yield pa.record_batch({"query_id": pa.array(own[asker]), "vec_id": pa.array(ids[found]),
+                    yield pa.record_batch({"query_id": pa.array(own[asker]), "mark": pa.array(mark[at + asker]), "vec_id": pa.array(ids[found]),
                                            "score": pa.array(score[asker, found])})
 
-    found = pairs.mapInArrow(best, "query_id long, vec_id long, score long")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInArrow(best, "query_id long, mark long, vec_id long, score long")
+    by_score = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
 

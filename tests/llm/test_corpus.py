@@ -124,6 +124,25 @@ def test_mixture_meets_its_targets(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mixture_does_not_depend_on_the_order_of_repeated_ids(spark):
+    rows = [(i % 3, "word " * (i + 1) + f"t{i}", "web" if i % 2 else None) for i in range(24)]  # made-up texts, eight for each id
+
+    def taken(given):
+        found = mixing.mix_sources(spark.createDataFrame(given, "doc_id long, text string, source string").coalesce(1))
+        return sorted(tuple(r) for r in found.select("doc_id", "size", "taken").collect())
+
+    assert taken(rows) == taken(rows[::-1]) == taken(sorted(rows, key=lambda r: r[1][-2:]))
+
+
+def test_repeated_queries_ask_once_and_different_ones_apart(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    asks = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [-1.0, 0.0])]
+    frame = spark.createDataFrame(rows + asks, "vec_id long, embedding array<double>").withColumn("mark", F.lit("x"))
+    found = sorted(tuple(r)[:3] for r in search.top_matches(frame, F.col("vec_id") == 50).collect())
+    assert found == sorted([(50, n, 9 - n) for n in range(1, 6)] + [(50, n, n) for n in range(1, 6)])
+    assert search.top_matches(frame.limit(0), F.col("vec_id") == 50).count() == 0
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rnd = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rnd.normal(size=8)]) for i in range(300)]
