@@ -47,21 +47,26 @@ def daily_volume_outliers(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame
                     F.least(F.lit(0.99), F.col("z") / 4).alias("confidence"))
 
 
-def daily_volume_bands(ev: DataFrame, preset: str = "trend") -> DataFrame:
-    """Other presets of the daily volume detector, on the sample sd.
+# Daily volume on the sample sd: dates needed, least z, and how many sd the band spans each way.
+DAILY_BANDS = {"trend": (2, 2.5, 2.5), "chart": (4, 2.0, 2.0)}
 
-    `trend`: z > 2.5, marked 'high' above the mean and 'low' below it.
-    `chart`: needs more than 3 dates; z > 2, with the mean ± 2 sd band.
+
+def daily_volume_bands(ev: DataFrame) -> DataFrame:
+    """Dates outside the usual band of volume, under the trend and chart presets.
+
+    `trend` takes z > 2.5. `chart` takes z > 2 and needs more than 3 dates. `direction` tells whether the
+    date lies above or below the mean; the band is the range that the preset accepts.
     """
     d = ev.groupBy(E.event_date().alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
-    if preset == "chart":
-        z = _zscored(d, "events", pop=False, min_rows=3).where(F.col("z") > 2)
-    else:
-        z = _zscored(d, "events", pop=False).where(F.col("z") > 2.5)
-    return z.select("event_date", "events", "z",
-                    F.when(F.col("events") > F.col("_mean"), "high").otherwise("low").alias("direction"),
-                    (F.col("_mean") - 2 * F.col("_sd")).alias("lower_band"),
-                    (F.col("_mean") + 2 * F.col("_sd")).alias("upper_band"))
+    z = _zscored(d, "events", pop=False)
+    direction = F.when(F.col("events") > F.col("_mean"), "high").otherwise("low")
+    found = [F.when((F.col("_rows") >= rows) & (F.col("z") > least),
+                    F.struct(F.lit(name).alias("preset"), direction.alias("direction"),
+                             (F.col("_mean") - width * F.col("_sd")).alias("lower_band"),
+                             (F.col("_mean") + width * F.col("_sd")).alias("upper_band")))
+             for name, (rows, least, width) in DAILY_BANDS.items()]
+    return z.select("event_date", "events", "z", F.inline(F.array_compact(F.array(*found)))) \
+        .select("preset", "event_date", "events", "z", "direction", "lower_band", "upper_band")
 
 
 def person_volume_bands(ev: DataFrame) -> DataFrame:
@@ -196,12 +201,11 @@ def door_hopping(ev: DataFrame) -> DataFrame:
     change = F.col("door_id").isNotNull() & F.col("prev_door_id").isNotNull() & (F.col("door_id") != F.col("prev_door_id"))
     aggs = [E.count_where(change & (F.col("gap_us") < secs * 1_000_000)).alias(name)
             for name, secs, _, _, _ in DOOR_HOPPING_PRESETS]
-    per = g.groupBy("person_id").agg(*aggs)
-    parts = [per.where(F.col(name) > more).select(F.lit(name).alias("preset"), "person_id",
-                                                  F.col(name).alias("changes"), F.lit(sev).alias("severity"),
-                                                  F.lit(conf).alias("confidence"))
+    found = [F.when(F.col(name) > more, F.struct(F.lit(name).alias("preset"), F.col(name).alias("changes"), F.lit(sev).alias("severity"),
+                                                 F.lit(conf).alias("confidence")))
              for name, _, more, sev, conf in DOOR_HOPPING_PRESETS]
-    return parts[0].unionByName(parts[1])
+    return g.groupBy("person_id").agg(*aggs).select("person_id", F.inline(F.array_compact(F.array(*found)))) \
+        .select("preset", "person_id", "changes", "severity", "confidence")
 
 
 def location_diversity(ev: DataFrame) -> DataFrame:
@@ -344,8 +348,11 @@ def hourly_features(ev: DataFrame) -> DataFrame:
     return h.select("hour_start", *[F.col(c).cast("double").alias(c) for c in HOURLY_FEATURES])
 
 
-def as_findings(df: DataFrame, category: str, type_: str, **cols: Column | str) -> DataFrame:
-    """Map a detector's rows onto the findings schema; unnamed fields are null."""
+def as_findings(df: DataFrame, category: Column | str, type_: Column | str, **cols: Column | str) -> DataFrame:
+    """Map a detector's rows onto the findings schema; unnamed fields are null.
+
+    A string names the category or type of all rows; a column gives each row its own.
+    """
     out = []
     for name, dtype in FINDING_COLUMNS:
         if name == "category":

@@ -1,15 +1,18 @@
 """The anomaly suite, its roll-ups, the learned detectors and the whole analysis job.
 
 The suite runs some twenty detectors over one cleaned input. That input is
-checkpointed once to the shared checkpoint folder, so the detectors read a
-materialised table instead of re-cleaning the raw feed each.
+stored once in the shared checkpoint folder, so the detectors read a
+materialised table instead of re-cleaning the raw feed each. Its findings are
+stored too, under a digest of the events: every roll-up over the same events
+reads them from there, and the suite runs again only when the events change.
 """
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
@@ -22,17 +25,33 @@ from badgeworks.tables import canonical, load
 
 
 NEW_SINCE = "2024-03-01 00:00:00"
+#: The shared findings, in the checkpoint folder. Detectors with other results need another name.
+FINDINGS = "findings-1"
+FINDINGS_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in A.FINDING_COLUMNS)
+
+
+def stored(rows: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Write the rows as Parquet; return them as read back, and a digest of them in which their order does not count.
+
+    The digest is taken while the rows are written: their number and two sums of 64-bit hashes with different seeds.
+    """
+    seen = Observation()
+    cells = [*(F.col(c) for c in rows.columns), *(F.col(c).isNull() for c in rows.columns)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")).alias(seed) for seed in ("one", "other")]
+    rows.observe(seen, F.count(F.lit(1)).alias("rows"), *sums).write.parquet(path)
+    found = seen.get
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), "_".join(str(found[k] or 0) for k in ("rows", "one", "other"))
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    """The canonical events, materialised once for jobs that read them many times."""
-    checkpoint_dir(spark)
-    return canonical(spark, root).checkpoint(eager=True)
+    """The canonical events, stored once for jobs that read them many times."""
+    return stored(canonical(spark, root), scratch_path(spark, "events"))[0]
 
 
 def suite(ev: DataFrame, sensitivity: float = 0.95, include_learned: bool = True) -> DataFrame:
     """All findings of the main suite, each with its category."""
     f = A.as_findings
+    main = F.col("preset") == "main"
     parts = [
         f(A.daily_volume_outliers(ev, sensitivity), "statistical", "daily_volume_outliers", value="events", score="z"),
         f(A.success_rate_drops(ev, sensitivity), "statistical", "success_rate_drops", value="success_rate", score="z"),
@@ -43,19 +62,15 @@ def suite(ev: DataFrame, sensitivity: float = 0.95, include_learned: bool = True
         f(A.time_clusters(ev), "temporal", "time_clusters", value="events"),
         f(A.log_gaps(ev), "temporal", "log_gaps", window_start="gap_start", value="gap_hours"),
         f(A.rapid_attempts(ev), "behavioral", "rapid_attempts", value="rapid_count"),
-        f(A.door_hopping(ev).where(F.col("preset") == "main"), "behavioral", "door_hopping", value="changes"),
+        f(A.door_hopping(ev), F.when(main, "behavioral").otherwise("pattern"), F.when(main, "door_hopping").otherwise(F.col("preset")),
+          value="changes"),
         f(A.location_diversity(ev), "behavioral", "location_diversity", value="doors"),
         f(A.pattern_drift(ev), "behavioral", "pattern_drift", value="events", score="similarity"),
         f(A.repeated_failures(ev), "security", "repeated_failures", value="denials"),
         f(A.door_failure_spikes(ev), "security", "door_failure_spikes", value="denials", score="rate"),
-        f(A.badge_anomalies(ev).where(F.col("scope") == "overall"), "security", "badge_anomalies_overall",
-          value="events", score="rate"),
-        f(A.badge_anomalies(ev).where(F.col("scope") == "person"), "security", "badge_anomalies_person",
-          value="events"),
+        f(A.badge_anomalies(ev), "security", F.concat(F.lit("badge_anomalies_"), "scope"), value="events", score="rate"),
         f(A.device_malfunctions(ev), "security", "device_malfunctions", value="issues"),
         f(A.tailgating(ev), "security", "tailgating", value="gap_seconds"),
-        f(A.door_hopping(ev).where(F.col("preset") == "rapid_sequence"), "pattern", "rapid_sequence",
-          value="changes"),
         f(A.routine_breaks(ev), "pattern", "routine_breaks", value="recent_mean", score="earlier_mean"),
         f(A.activity_bursts(ev), "pattern", "activity_bursts", window_start="hour_start", value="events",
           score="person_mean"),
@@ -82,16 +97,25 @@ def enhanced_suite(ev: DataFrame, sensitivity: float = 0.95) -> DataFrame:
     ])
 
 
+def shared_findings(ev: DataFrame, digest: str, table: str) -> DataFrame:
+    """Findings of the main suite over the events, from `table` if a run over events of this digest has left them there.
+
+    A run that stops half-way leaves nothing that others read; of two runs at once, the later one counts.
+    """
+    spark = ev.sparkSession
+    kept = os.path.join(table, digest)
+    save = (saves.live_saves(spark, kept) or [None])[-1] or saves.append(suite(ev), kept)
+    return saves.read_one(spark, kept, FINDINGS_SCHEMA, save)
+
+
 def findings_of(spark: SparkSession, root: str) -> DataFrame:
-    """All findings of the main suite, stored once so that a roll-up does not run the detectors again."""
-    path = scratch_path(spark, "findings")
-    suite(prepared(spark, root), include_learned=True).write.parquet(path)
-    return spark.read.parquet(path)
+    """All findings of the main suite over the folder's events."""
+    return shared_findings(*stored(canonical(spark, root), scratch_path(spark, "events")), os.path.join(checkpoint_dir(spark), FINDINGS))
 
 
 def detect_all_findings(spark: SparkSession, root: str) -> DataFrame:
     """The whole anomaly suite at sensitivity 0.95, findings unioned with their category."""
-    return suite(prepared(spark, root), 0.95, include_learned=True)
+    return findings_of(spark, root)
 
 
 def enhanced_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +227,7 @@ def insights_of(ev: DataFrame, doors: DataFrame) -> DataFrame:
 
 def insights(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based text insights on trends, people, usage and security layers."""
-    return insights_of(canonical(spark, root), load(spark, root, "doors"))
+    return insights_of(prepared(spark, root), load(spark, root, "doors"))
 
 
 def _section(name: str, df: DataFrame) -> DataFrame:
@@ -216,9 +240,9 @@ def full_analysis(spark: SparkSession, root: str) -> DataFrame:
 
     Each section is a small summary table serialised as JSON, one row per section.
     """
-    ev = prepared(spark, root)
+    ev, digest = stored(canonical(spark, root), scratch_path(spark, "events"))
     doors = load(spark, root, "doors")
-    findings = findings_of(spark, root)
+    findings = shared_findings(ev, digest, os.path.join(checkpoint_dir(spark), FINDINGS))
     sections = [
         ("summary", queries.event_summary(ev)),
         ("security_score", security.security_score(ev)),

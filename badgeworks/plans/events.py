@@ -360,6 +360,26 @@ def log_gaps(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.log_gaps(canonical(spark, root, "timestamp"))
 
 
+def daily_volume_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Dates outside the usual band of volume, under the trend and chart presets."""
+    return anomalies.daily_volume_bands(canonical(spark, root, "timestamp"))
+
+
+def person_volume_bands(spark: SparkSession, root: str) -> DataFrame:
+    """People far busier or quieter than the rest, on the sample sd."""
+    return anomalies.person_volume_bands(canonical(spark, root, "person_id"))
+
+
+def sparse_hourly_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hours far busier than the other hours that had events."""
+    return anomalies.sparse_hourly_outliers(canonical(spark, root, "timestamp"))
+
+
+def rapid_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many events follow the same person's last one within a minute, and how many people that concerns."""
+    return anomalies.rapid_summary(canonical(spark, root, "event_id", "timestamp", "person_id", "door_id"))
+
+
 def rapid_attempts(spark: SparkSession, root: str) -> DataFrame:
     """People with gaps strictly under `within_seconds` between consecutive attempts."""
     return anomalies.rapid_attempts(canonical(spark, root, "event_id", "timestamp", "person_id", "door_id"))

@@ -34,6 +34,38 @@ def test_suite_finds_what_was_planted_and_nothing_else(ev):
         "device_malfunctions": 1}
 
 
+def test_findings_are_shared_until_the_events_change(ev, tmp_path, monkeypatch):
+    runs = []
+    monkeypatch.setattr(detection, "suite", lambda rows: runs.append(1) or anomalies.as_findings(anomalies.repeated_failures(rows), "security", "repeated_failures"))
+    table = str(tmp_path / "findings")
+    one, digest = detection.stored(ev, str(tmp_path / "one"))
+    again, same = detection.stored(ev.repartition(5), str(tmp_path / "again"))
+    fewer, other = detection.stored(ev.where("person_id <> 'ann'"), str(tmp_path / "fewer"))
+    none, empty = detection.stored(ev.limit(0), str(tmp_path / "none"))
+    assert digest == same and len({digest, other, empty}) == 3 and one.count() == again.count() == 11
+    assert [detection.shared_findings(rows, d, table).count() for rows, d in ((one, digest), (again, same), (fewer, other), (none, empty))] == [1, 1, 0, 0]
+    assert len(runs) == 3
+
+
+def test_digest_tells_where_a_null_stands(spark, tmp_path):
+    rows = [spark.createDataFrame([r], "a string, b string") for r in (("x", None), (None, "x"))]
+    assert len({detection.stored(r, str(tmp_path / str(i)))[1] for i, r in enumerate(rows)}) == 2
+
+
+def test_roll_ups_of_known_findings(spark):
+    rows = [("a", "high", 0.9), ("a", "high", 0.5), ("b", "low", 0.8), (None, "medium", 0.6)]
+    found = anomalies.as_findings(spark.createDataFrame(rows, "person_id string, severity string, confidence double"), "security", "tailgating")
+    summary = {(r["grouping"], r["value"]): r for r in anomalies.findings_summary(found).collect()}
+    assert {k: r["findings"] for k, r in summary.items()} == {
+        ("severity", "high"): 2, ("severity", "low"): 1, ("severity", "medium"): 1, ("type", "tailgating"): 4, ("total", None): 4}
+    total = summary["total", None]
+    assert [total[f"{k}_confidence"] for k in ("mean", "median", "min", "max")] == pytest.approx([0.7, 0.7, 0.5, 0.9])
+    risk = anomalies.risk_assessment(found).first()  # (5 × 0.9 + 5 × 0.5 + 0.8 + 2 × 0.6) × 100 ÷ 40
+    assert risk["risk_score"] == pytest.approx(22.5) and risk["risk_level"] == "low"
+    impact = anomalies.findings_impact(found).first()
+    assert (impact["people"], impact["doors"], impact["security_findings"], impact["impact"]) == (2, 0, 4, "moderate")
+
+
 def test_lighter_suite_flags_late_events(ev):
     late = ev.where("person_id = 'dan'").withColumn("timestamp", F.expr("timestamp + INTERVAL 6 HOURS"))  # 22:00, 23:00 and midnight
     found = detection.enhanced_suite(late)
