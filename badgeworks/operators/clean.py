@@ -222,16 +222,25 @@ def completeness_grade(raw: DataFrame) -> DataFrame:
     return t.select(*[F.col(f"{c}_nulls").cast("bigint") for c in req], "null_rate", grade.alias("grade"))
 
 
-def validate_people(people: DataFrame) -> DataFrame:
-    """First broken rule of each people row, or null."""
+def broken_rule() -> Column:
+    """First rule that a row of the people register breaks, or null."""
     blank = F.col("person_id").isNull() | (F.trim(F.col("person_id")) == "")
     clearance = F.col("clearance_level").isNotNull() & ~F.col("clearance_level").between(1, 10)
     risk = F.col("risk_score").isNotNull() & ~F.col("risk_score").between(0.0, 1.0)
     no_host = F.col("is_visitor").eqNullSafe(True) & (
         F.col("host_person_id").isNull() | (F.trim(F.col("host_person_id")) == ""))
-    v = F.when(blank, "blank_id").when(clearance, "clearance_range").when(risk, "risk_range") \
+    return F.when(blank, "blank_id").when(clearance, "clearance_range").when(risk, "risk_range") \
         .when(no_host, "visitor_without_host")
-    return people.select("person_id", "name", v.alias("violation"))
+
+
+def validate_people(people: DataFrame) -> DataFrame:
+    """First broken rule of each people row, or null."""
+    return people.select("person_id", "name", broken_rule().alias("violation"))
+
+
+def invalid_people(people: DataFrame) -> DataFrame:
+    """The whole rows that break a rule, with the rule."""
+    return people.withColumn("violation", broken_rule()).where(F.col("violation").isNotNull())
 
 
 def pseudonymize(people: DataFrame) -> DataFrame:

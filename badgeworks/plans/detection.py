@@ -104,7 +104,7 @@ def shared_findings(ev: DataFrame, digest: str, table: str) -> DataFrame:
     """
     spark = ev.sparkSession
     kept = os.path.join(table, digest)
-    save = (saves.live_saves(spark, kept) or [None])[-1] or saves.append(suite(ev), kept)
+    save = (saves.live_saves(spark, kept) or [None])[-1] or saves.append(suite(ev), kept, alone=True)
     return saves.read_one(spark, kept, FINDINGS_SCHEMA, save)
 
 
@@ -158,7 +158,7 @@ def clusters_fitted_on(people: DataFrame) -> DataFrame:
     """Clusters of the people, saved for later sessions and read back."""
     spark = people.sparkSession
     kept = model_path(spark, "person-clusters")
-    save = saves.append(learned.fit_clusters(people, behavior.FEATURES), kept)
+    save = saves.append(learned.fit_clusters(people, behavior.FEATURES), kept, alone=True)
     return saves.read_one(spark, kept, learned.CLUSTERS_SCHEMA, save)
 
 

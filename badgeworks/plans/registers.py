@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.operators import clean, logs, queries, security, text
+from badgeworks.session import rejects_path
+from badgeworks.sources import saves
 from badgeworks.tables import RAW_EVENT_COLUMNS, canonical, load
 
 
@@ -46,8 +48,10 @@ def find_people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_people(spark: SparkSession, root: str) -> DataFrame:
-    """First broken rule of each people row."""
-    return clean.validate_people(load(spark, root, "people"))
+    """First broken rule of each people row; the invalid rows are also kept apart, whole."""
+    people = load(spark, root, "people")
+    saves.append(clean.invalid_people(people), rejects_path(spark, "people"), alone=True)
+    return clean.validate_people(people)
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from badgeworks.operators import doors, loads, mapping, suggestions
-from badgeworks.session import checkpoint_dir, model_path, scratch_path
+from badgeworks.session import checkpoint_dir, model_path, rejects_path, scratch_path
 from badgeworks.sources import saves
 from badgeworks.sources import uploads as U
 from badgeworks.tables import load
@@ -45,8 +45,10 @@ def decode_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Safety and format issues of each upload."""
-    return U.screen_uploads(_uploads(spark, root))
+    """Safety and format issues of each upload; the rejected ones are also kept apart, with their issues."""
+    uploads = _uploads(spark, root)
+    saves.append(U.rejected_uploads(uploads), rejects_path(spark, "uploads"), alone=True)
+    return U.screen_uploads(uploads)
 
 
 def upload_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +131,7 @@ def header_model(spark: SparkSession, root: str) -> DataFrame:
     found = []
     for name, part in zip(("header-fields", "header-tokens"), mapping.train_header_model(load(spark, root, "mapping_history"))):
         kept = model_path(spark, name)
-        found.append(saves.read_one(spark, kept, part.schema, saves.append(part, kept)))
+        found.append(saves.read_one(spark, kept, part.schema, saves.append(part, kept, alone=True)))
     return mapping.predict_headers(upload_headers(spark, root), *found)
 
 

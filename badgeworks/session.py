@@ -72,3 +72,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def model_path(spark: SparkSession, name: str) -> str:
     """Where the fits of the model `name` are kept for later sessions, under the checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "models", name)
+
+
+def rejects_path(spark: SparkSession, name: str) -> str:
+    """Where the rows of `name` that a check rejected are kept, one save for each run, under the checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "rejected", name)

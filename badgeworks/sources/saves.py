@@ -57,14 +57,17 @@ def save_name() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
 
 
-def append(rows: DataFrame, table: str, replaces: tuple[str, ...] = ()) -> str:
-    """Add rows to the table as one save, which readers see once it is complete; returns its name."""
+def append(rows: DataFrame, table: str, replaces: tuple[str, ...] = (), alone: bool = False) -> str:
+    """Add rows to the table as one save, which readers see once it is complete; returns its name.
+
+    Saves that each stand `alone`, such as those of a stored model, are never merged.
+    """
     spark = rows.sparkSession
     save = save_name()
     rows.write.parquet(os.path.join(table, "rows", save))
     spark.createDataFrame([(save, list(replaces))], "save string, replaces array<string>").coalesce(1) \
         .write.mode("append").json(os.path.join(table, "commits"))
-    if not replaces and len(live_saves(spark, table)) > MOST_SAVES:
+    if not replaces and not alone and len(live_saves(spark, table)) > MOST_SAVES:
         merge(spark, table, rows.schema)
     return save
 

@@ -56,10 +56,10 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def _screened(uploads: DataFrame) -> DataFrame:
-    """Each upload with its issues, in a fixed order, and its content if that can be decoded."""
+    """Each upload as received, with its issues in a fixed order and its content if that can be decoded."""
     url, name = F.col("data_url"), F.col("filename")
     decodable = _starts_as_data(url) & (F.instr(url, ",") > 0) & _b64_ok(url)
-    u = uploads.select("upload_id", "filename", F.when(decodable, F.unbase64(_payload(url))).alias("content"))
+    u = uploads.select("upload_id", "filename", "data_url", F.when(decodable, F.unbase64(_payload(url))).alias("content"))
     head = F.lower(F.decode(F.substring(F.col("content"), 1, 1024), "ISO-8859-1"))
     checks = [
         ("bad_extension", ~F.coalesce(extension(name).isin(ALLOWED_EXTENSIONS), F.lit(False))),
@@ -70,7 +70,7 @@ def _screened(uploads: DataFrame) -> DataFrame:
         ("script_content", F.greatest(*[head.contains(m) for m in SCRIPT_MARKERS])),
     ]
     issues = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
-    return u.select("upload_id", "filename", issues.alias("issues"), "content")
+    return u.select("upload_id", "filename", "data_url", issues.alias("issues"), "content")
 
 
 def screen_uploads(uploads: DataFrame) -> DataFrame:
@@ -78,6 +78,11 @@ def screen_uploads(uploads: DataFrame) -> DataFrame:
     return _screened(uploads).select("upload_id", "filename", "issues", (F.size("issues") == 0).alias("passed"))
 
 
+def rejected_uploads(uploads: DataFrame) -> DataFrame:
+    """Uploads that may not be processed, as received, with their issues."""
+    return _screened(uploads).where(F.size("issues") > 0).select("upload_id", "filename", "data_url", "issues")
+
+
 def _format(filename: Column) -> Column:
     return F.when(extension(filename) == "json", "json").when(extension(filename).isin("xlsx", "xls"), "xlsx").otherwise("csv")
 

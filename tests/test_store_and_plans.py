@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgeworks.operators import anomalies, behavior, clean, queries, security, trends
-from badgeworks.plans import events
+from badgeworks.plans import events, registers
+from badgeworks.session import rejects_path
 from badgeworks.sources import datasets as DS
+from badgeworks.sources import saves
 from badgeworks.tables import EVENT_COLUMNS
 from tests.events_fixture import raw_frame
 
@@ -85,3 +87,11 @@ def test_asked_columns_equal_those_of_the_whole_table(raw, columns):
     rows = raw.union(copies)
     got, whole = clean.canonical_events(rows, columns), clean.canonical_events(rows).select(*columns)
     assert got.columns == columns and got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_invalid_people_stay_apart_whole(spark, sf001):
+    people = spark.read.parquet(f"{sf001}/people.parquet")
+    checked = registers.validate_people(spark, sf001)
+    apart = saves.read_one(spark, rejects_path(spark, "people"), people.withColumn("violation", F.lit("")).schema)
+    assert apart.columns == [*people.columns, "violation"]
+    assert apart.count() == checked.where("violation is not null").count() and checked.count() == people.count()

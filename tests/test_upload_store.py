@@ -165,3 +165,20 @@ def test_load_report_adds_up(spark):
     everything = traffic[None]
     assert (everything["events"], everything["repeats"], everything["people"], everything["uploads"]) == (3, 3, 2, 2)
     assert everything["success_rate"] == pytest.approx(2 / 3) and traffic["d1"]["events"] == 1
+
+
+def test_rejected_uploads_stay_apart_as_received(spark):
+    uploads = frame(spark, (1, "a.csv", EDITED), (2, "b.txt", EDITED), (3, "c.csv", None), (4, "../d.csv", "data:text/csv;base64,"))
+    found = {r["upload_id"]: r for r in U.rejected_uploads(uploads).collect()}
+    assert {i: r["issues"] for i, r in found.items()} == {2: ["bad_extension"], 3: ["undecodable"], 4: ["path_in_name", "empty"]}
+    assert found[2]["data_url"] == url(EDITED.encode()) and found[3]["data_url"] is None
+
+
+def test_saves_that_stand_alone_are_never_merged(spark, monkeypatch):
+    monkeypatch.setattr(saves, "MOST_SAVES", 1)
+    models, log = folder(), folder()
+    for i in range(3):
+        saves.append(spark.range(i, i + 1), models, alone=True)
+        saves.append(spark.range(i, i + 1), log)
+    assert len(saves.live_saves(spark, models)) == 3 and saves.read_one(spark, models, "id long").collect() == [(2,)]
+    assert len(saves.live_saves(spark, log)) == 1 and saves.read(spark, log, "id long").count() == 3
