@@ -12,27 +12,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_ROOT = 32
+#: Ids are sorted in ranges of about this many rows, or of fewer.
+RANGE_ROWS = 10_000
+
+
+def _node(kind: str, content: Column) -> Column:
+    """Digest of one node, 128 bits in hex. The kind keeps a leaf from passing for the branch above it."""
+    return F.md5(F.concat(F.lit(kind), content))
 
 
 def with_tree(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the Merkle tree of column `text`: `name` (root, hex), `name`_paragraphs and `name`_nodes (digests).
 
     A paragraph ends with its line, and a clause with a punctuation mark. A section ends after a
-    paragraph whose digest is a multiple of 8. Null texts count as empty.
+    paragraph whose digest is a multiple of 8. Null texts count as empty. Every node has 128 bits.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=\n)")
-    clauses = F.transform(lines, lambda p: F.transform(F.split(p, r"(?<=[.,;:!?])"), lambda c: F.xxhash64(c)))
+    clauses = F.transform(lines, lambda p: F.transform(F.split(p, r"(?<=[.,;:!?])"), lambda c: _node("clause ", c)))
     df = df.withColumn("_clauses", clauses)
-    df = df.withColumn(f"{name}_paragraphs", F.transform("_clauses", lambda p: F.xxhash64(F.lit("paragraph"), p)))
+    df = df.withColumn(f"{name}_paragraphs", F.transform("_clauses", lambda p: _node("paragraph ", F.array_join(p, ""))))
     paragraphs = F.col(f"{name}_paragraphs")
     count = F.size(paragraphs)
-    ends = F.filter(F.sequence(F.lit(1), count), lambda i: (F.pmod(F.element_at(paragraphs, i), F.lit(8)) == 0) | (i == count))
+    ends = F.filter(F.sequence(F.lit(1), count), lambda i: F.right(F.element_at(paragraphs, i), F.lit(1)).isin("0", "8") | (i == count))
     df = df.withColumn("_ends", ends)
     begins = F.concat(F.array(F.lit(0)), F.slice("_ends", F.lit(1), F.size("_ends") - 1))
-    df = df.withColumn("_sections", F.zip_with(begins, "_ends", lambda a, b: F.xxhash64(F.lit("section"), F.slice(paragraphs, a + 1, b - a))))
-    root = F.md5(F.array_join(F.transform("_sections", lambda s: F.hex(s)), " "))
+    df = df.withColumn("_sections", F.zip_with(begins, "_ends", lambda a, b: _node("section ", F.array_join(F.slice(paragraphs, a + 1, b - a), ""))))
+    root = _node("text ", F.array_join("_sections", ""))
     return df.withColumn(name, root).withColumn(
-        f"{name}_nodes", F.array_distinct(F.concat(F.flatten("_clauses"), paragraphs, "_sections", F.array(F.xxhash64(name))))) \
+        f"{name}_nodes", F.array_distinct(F.concat(F.flatten("_clauses"), paragraphs, "_sections", F.array(F.col(name))))) \
         .drop("_clauses", "_ends", "_sections")
 
 
@@ -48,28 +55,39 @@ def first_difference(one: str, other: str) -> Column:
     return F.when(place > 0, place)
 
 
-def _range_of(ids: DataFrame) -> Column:
-    """Which of up to 1,024 id ranges of about equal row counts a doc_id lies in, as an expression."""
+def _range_of(ids: DataFrame, most: int) -> Column:
+    """Which id range a doc_id lies in, as an expression; higher ids lie in higher ranges.
+
+    Up to 1,024 limits part the ids into stretches of about equal row counts. Each stretch is cut evenly between its
+    limits into as many ranges as its share of the rows needs at `most` rows a range, so ranges grow in number, not size.
+    """
     parts = RANGE_ROOT * RANGE_ROOT
-    found = ids.select(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 100_000)).first()[0] or [0] * parts
-    rows = [found[i:i + RANGE_ROOT] for i in range(0, parts, RANGE_ROOT)]
+    found, rows, top = ids.select(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 100_000), F.count(F.lit(1)), F.max("doc_id")).first()
+    found = found or [0] * parts
+    ends = [*found[1:], top or 0]
+    blocks = [list(zip(found, ends))[i:i + RANGE_ROOT] for i in range(0, parts, RANGE_ROOT)]
     doc_id = F.coalesce(F.col("doc_id"), F.lit(found[0]))
-    coarse = F.array(*(F.lit(r[0]).cast("long") for r in rows))
-    fine = F.array(*(F.array(*(F.lit(x).cast("long") for x in r)) for r in rows))
-    row = F.greatest(F.lit(1), F.size(F.filter(coarse, lambda b: b <= doc_id)))
-    return row * RANGE_ROOT + F.size(F.filter(F.element_at(fine, row), lambda b: b <= doc_id))
-
-
-def with_next_text(documents: DataFrame) -> DataFrame:
+    coarse = F.array(*(F.lit(b[0][0]).cast("long") for b in blocks))
+    fine = F.array(*(F.array(*(F.struct(F.lit(x).cast("long").alias("from"), F.lit(y).cast("long").alias("to")) for x, y in b)) for b in blocks))
+    block = F.greatest(F.lit(1), F.size(F.filter(coarse, lambda x: x <= doc_id)))
+    below = F.filter(F.element_at(fine, block), lambda x: x["from"] <= doc_id)
+    stretch = F.element_at(below, -1)
+    cuts = -(-rows // (parts * most)) or 1
+    span = stretch["to"].cast("double") - stretch["from"].cast("double")
+    cut = F.floor(cuts * (doc_id.cast("double") - stretch["from"].cast("double")) / F.greatest(span, F.lit(1.0)))
+    return (block * RANGE_ROOT + F.size(below)).cast("long") * cuts + F.least(cut, F.lit(cuts - 1))
+
+
+def with_next_text(documents: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add `next_text`: the text of the row with the next lower doc_id; the lowest gets the highest's.
 
     Rows are sorted within ranges of ids. The first row of a range also goes, as a guest, to the end
     of the range above it, so no row has to look beyond its own range.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("range", _range_of(docs))
+    docs = docs.withColumn("range", _range_of(docs, range_rows))
     heads = docs.groupBy("range").agg(F.max("doc_id").alias("head"))
-    order = Window.orderBy(F.desc("range"))  # over the heads, 1,024 rows at most
+    order = Window.orderBy(F.desc("range"))  # over the heads, one row for each range
     last = F.last("range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     hosts = heads.select("head", F.coalesce(F.lag("range").over(order), last).alias("host"))
     visits = docs.join(F.broadcast(hosts), F.col("doc_id").eqNullSafe(F.col("head")), "left")

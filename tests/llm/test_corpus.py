@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -112,6 +113,41 @@ def test_fingerprints_and_edited_texts(docs, none):
     assert merkle.compare_edits(none).count() == 0
 
 
+def tree(text):
+    """Root and nodes of a text's tree, worked out plainly."""
+    def node(kind, content):
+        return hashlib.md5(f"{kind} {content}".encode()).hexdigest()
+
+    clauses = [[node("clause", c) for c in re.split(r"(?<=[.,;:!?])", line)] for line in re.split(r"(?<=\n)", text)]
+    paragraphs, sections, section = [node("paragraph", "".join(p)) for p in clauses], [], []
+    for at, paragraph in enumerate(paragraphs):
+        section.append(paragraph)
+        if paragraph[-1] in "08" or at == len(paragraphs) - 1:
+            sections.append(node("section", "".join(section)))
+            section = []
+    root = node("text", "".join(sections))
+    return root, {root, *sections, *paragraphs, *(c for p in clauses for c in p)}
+
+
+def test_likeness_is_the_share_of_common_nodes(docs):
+    rows = sorted(((i, t or "") for i, t, *_ in corpus()), reverse=True)
+    found = {r["doc_id"]: r for r in merkle.compare_edits(docs).collect()}
+    for at, (i, text) in enumerate(rows):
+        after, half = rows[(at + 1) % len(rows)][1], len(text) // 2
+        (root, nodes), (edited_root, edited), (_, following) = tree(text), tree(text[:len(text) - half] + after[:half]), tree(after)
+        assert (found[i]["fingerprint"], found[i]["edited_fingerprint"]) == (root, edited_root)
+        assert found[i]["near_edited"] == pytest.approx(2 * len(nodes & edited) / (len(nodes) + len(edited)))
+        assert found[i]["near_next"] == pytest.approx(2 * len(nodes & following) / (len(nodes) + len(following)))
+
+
+@pytest.mark.parametrize("range_rows", [1, 10_000])
+def test_next_text_in_ranges_of_any_size(spark, range_rows):
+    ids = [*range(0, 9000, 3), *range(10**12, 10**12 + 5), -(2**63), 2**63 - 1]
+    found = merkle.with_next_text(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), range_rows)
+    ids.sort(reverse=True)
+    assert {r["text"]: r["next_text"] for r in found.collect()} == {str(i): str(ids[(at + 1) % len(ids)]) for at, i in enumerate(ids)}
+
+
 def test_mixture_meets_its_targets(docs, none):
     plan = mixing.mix_sources(docs).toPandas()
     assert plan.set_index("doc_id")["size"].to_dict() == {i: len(words(t)) for i, t, *_ in corpus()}
