@@ -55,6 +55,11 @@ def first_difference(one: str, other: str) -> Column:
     return F.when(place > 0, place)
 
 
+def _longs(values: list[int]) -> Column:
+    """An array of numbers as one short expression, which Spark turns into a constant before it runs."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<long>")
+
+
 def _range_of(ids: DataFrame, most: int) -> Column:
     """Which id range a doc_id lies in, as an expression; higher ids lie in higher ranges.
 
@@ -64,18 +69,14 @@ def _range_of(ids: DataFrame, most: int) -> Column:
     parts = RANGE_ROOT * RANGE_ROOT
     found, rows, top = ids.select(F.percentile_approx("doc_id", [i / parts for i in range(parts)], 100_000), F.count(F.lit(1)), F.max("doc_id")).first()
     found = found or [0] * parts
-    ends = [*found[1:], top or 0]
-    blocks = [list(zip(found, ends))[i:i + RANGE_ROOT] for i in range(0, parts, RANGE_ROOT)]
     doc_id = F.coalesce(F.col("doc_id"), F.lit(found[0]))
-    coarse = F.array(*(F.lit(b[0][0]).cast("long") for b in blocks))
-    fine = F.array(*(F.array(*(F.struct(F.lit(x).cast("long").alias("from"), F.lit(y).cast("long").alias("to")) for x, y in b)) for b in blocks))
-    block = F.greatest(F.lit(1), F.size(F.filter(coarse, lambda x: x <= doc_id)))
-    below = F.filter(F.element_at(fine, block), lambda x: x["from"] <= doc_id)
-    stretch = F.element_at(below, -1)
+    limits, coarse = _longs([*found, top or 0]), _longs(found[::RANGE_ROOT])
+    before = (F.greatest(F.lit(1), F.size(F.filter(coarse, lambda x: x <= doc_id))) - 1) * RANGE_ROOT
+    stretch = F.greatest(F.lit(1), before + F.size(F.filter(F.slice(limits, before + 1, F.lit(RANGE_ROOT)), lambda x: x <= doc_id)))
     cuts = -(-rows // (parts * most)) or 1
-    span = stretch["to"].cast("double") - stretch["from"].cast("double")
-    cut = F.floor(cuts * (doc_id.cast("double") - stretch["from"].cast("double")) / F.greatest(span, F.lit(1.0)))
-    return (block * RANGE_ROOT + F.size(below)).cast("long") * cuts + F.least(cut, F.lit(cuts - 1))
+    low, high = (F.element_at(limits, i).cast("double") for i in (stretch, stretch + 1))
+    cut = F.floor(cuts * (doc_id.cast("double") - low) / F.greatest(high - low, F.lit(1.0)))
+    return stretch.cast("long") * cuts + F.greatest(F.lit(0), F.least(cut, F.lit(cuts - 1)))
 
 
 def with_next_text(documents: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
