@@ -5,10 +5,12 @@ import os
 import random
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from badgeworks.operators import clean
+from badgeworks.plans import streams
 from badgeworks.sources import saves
 from badgeworks.streaming import ingest, live, rate_limit
 from tests.events_fixture import raw_rows
@@ -194,3 +196,16 @@ def test_live_summary_restart_does_not_double_count(spark, feed):
     first = sorted(live.latest_versions(spark, log, ["window_start"]).collect())
     live.start_live_summary(stream, log, ckpt).awaitTermination()
     assert sorted(live.latest_versions(spark, log, ["window_start"]).collect()) == first
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_jobs_read_a_table_of_one_file_or_many(spark, files):
+    rows, root = raw_rows(200, seed=6), tempfile.mkdtemp(prefix="tables-")
+    table = os.path.join(root, "access_events.parquet")
+    if files == 1:
+        pq.write_table(spark.createDataFrame(rows, RAW_EVENT_SCHEMA).toArrow(), table)
+    else:
+        spark.createDataFrame(rows, RAW_EVENT_SCHEMA).repartition(files).write.parquet(table)
+    want = clean.canonical_events(spark.read.schema(RAW_EVENT_SCHEMA).parquet(table))
+    assert streams.stream_ingest_events(spark, root).count() == want.count()
+    assert streams.live_gap_alerts(spark, root).count() == live.batch_gap_alerts(want).count()
