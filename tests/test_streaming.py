@@ -207,5 +207,7 @@ def test_stream_jobs_read_a_table_of_one_file_or_many(spark, files):
     else:
         spark.createDataFrame(rows, RAW_EVENT_SCHEMA).repartition(files).write.parquet(table)
     want = clean.canonical_events(spark.read.schema(RAW_EVENT_SCHEMA).parquet(table))
+    columns = live.window_summary(want).columns
     assert streams.stream_ingest_events(spark, root).count() == want.count()
+    assert sorted(streams.live_summary(spark, root).select(*columns).collect()) == sorted(live.window_summary(want).collect())
     assert streams.live_gap_alerts(spark, root).count() == live.batch_gap_alerts(want).count()
