@@ -211,3 +211,18 @@ def test_stream_jobs_read_a_table_of_one_file_or_many(spark, files):
     assert streams.stream_ingest_events(spark, root).count() == want.count()
     assert sorted(streams.live_summary(spark, root).select(*columns).collect()) == sorted(live.window_summary(want).collect())
     assert streams.live_gap_alerts(spark, root).count() == live.batch_gap_alerts(want).count()
+
+
+def test_rate_limit_scans_many_short_pieces_in_one_task(spark):
+    rnd, t0 = random.Random(9), dt.datetime(2024, 4, 1)
+    reqs = [(i, f"10.0.0.{rnd.randint(1, 9)}" if i % 3 else "10.20.0.1", t0 + dt.timedelta(seconds=rnd.randint(0, 4000))) for i in range(3000)]
+    df = spark.createDataFrame(reqs, "request_id bigint, client_ip string, timestamp timestamp_ntz")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # pieces go on from batch to batch
+    try:
+        flags = rate_limit.rate_limit_flags(df, 3, 10)
+        got = {r["request_id"]: (r["allowed"], r["reason"]) for r in flags.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == _replay(sorted(reqs, key=lambda r: (r[2], r[0])), 3, 10)
+    # One call of Python for each piece would take minutes over a log of many quiet clients.
+    assert "FlatMapGroups" not in flags._jdf.queryExecution().toString()
