@@ -222,25 +222,16 @@ def mapping_stats(history: DataFrame) -> DataFrame:
     return t.crossJoin(lat).select("mappings", "saves", "devices", "latest_saved_at")
 
 
-def lookup_mapping(sets: DataFrame, learned: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Exact layout match (confidence 1), else the most similar header set (Jaccard ≥ threshold), else none.
+def similar_sets(asked: DataFrame, known: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of header sets whose Jaccard similarity is at least `threshold`: asked, known (their digests) and jac.
 
-    Similar candidates come from an exact prefix-filtering join: headers are
-    ranked by global rarity and two sets can reach the threshold only if
-    they share one of the first |A| − ⌈t·|A|⌉ + 1 headers of each, so no
-    all-pairs product is formed. Candidates are then verified exactly.
+    Each side has one row per distinct set, in a column of arrays, and its digest. Candidates come from an exact
+    prefix-filtering join: headers are ranked by global rarity and two sets can reach the threshold only if they share
+    one of the first |A| − ⌈t·|A|⌉ + 1 headers of each, so no all-pairs product is formed. They are then verified exactly.
     """
-    u = sets.select("upload_id", "filename", F.array_distinct("headers").alias("hs"), "column_count", "row_count")
-    e = learned.select("fingerprint", "saved_at", F.col("filename").alias("e_filename"),
-                       F.array_sort(F.array_distinct("headers")).alias("es"), F.col("column_count").alias("e_cc"),
-                       F.col("row_count").alias("e_rc"))
-    exact = u.join(e, (u["filename"] == e["e_filename"]) & (F.array_sort(u["hs"]) == e["es"]) &
-                   (u["column_count"] == e["e_cc"]) & (u["row_count"] == e["e_rc"]))
-    exact = exact.groupBy("upload_id").agg(F.min_by("fingerprint", F.struct("saved_at", "fingerprint")).alias("fp"))
-
-    ut = u.select("upload_id", F.explode("hs").alias("t"), F.size("hs").alias("n"))
-    et = e.select("fingerprint", F.explode("es").alias("t"), F.size("es").alias("n"))
-    freq = ut.select("t").unionByName(et.select("t")).groupBy("t").agg(F.count(F.lit(1)).alias("freq"))
+    at = asked.select(F.col("digest").alias("asked"), F.explode("headers").alias("t"), F.size("headers").alias("n"))
+    kt = known.select(F.col("digest").alias("known"), F.explode("headers").alias("t"), F.size("headers").alias("n"))
+    freq = at.select("t").unionByName(kt.select("t")).groupBy("t").agg(F.count(F.lit(1)).alias("freq"))
 
     def prefixed(tok: DataFrame, key: str) -> DataFrame:
         r = tok.join(freq, "t")
@@ -249,19 +240,35 @@ def lookup_mapping(sets: DataFrame, learned: DataFrame, threshold: float = 0.7)
         keep = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
         return r.where(F.col("rk") <= keep).select(key, "t")
 
-    cand = prefixed(ut, "upload_id").join(prefixed(et, "fingerprint"), "t").select("upload_id", "fingerprint").distinct()
-    inter = ut.join(cand, "upload_id").join(et.select("fingerprint", "t", F.col("n").alias("m")), ["fingerprint", "t"]) \
-        .groupBy("upload_id", "fingerprint", "n", "m").agg(F.count(F.lit(1)).alias("i"))
-    inter = inter.withColumn("jac", F.col("i") / (F.col("n") + F.col("m") - F.col("i")))
-    inter = inter.where(F.col("jac") >= threshold).join(e.select("fingerprint", "saved_at"), "fingerprint")
-    similar = inter.groupBy("upload_id").agg(
-        F.min_by(F.struct("fingerprint", "jac"), F.struct(-F.col("jac"), F.col("saved_at"), F.col("fingerprint")))
-        .alias("s"))
-    out = u.select("upload_id").join(exact, "upload_id", "left").join(similar, "upload_id", "left")
-    match = F.when(F.col("fp").isNotNull(), "exact").when(F.col("s").isNotNull(), "similar").otherwise("none")
-    return out.select("upload_id", match.alias("match"), F.coalesce("fp", F.col("s.fingerprint")).alias("fingerprint"),
-                      F.when(F.col("fp").isNotNull(), 1.0).otherwise(F.coalesce(F.col("s.jac"), F.lit(0.0)))
-                      .cast("double").alias("confidence"))
+    cand = prefixed(at, "asked").join(prefixed(kt, "known"), "t").select("asked", "known").distinct()
+    inter = at.join(cand, "asked").join(kt.select("known", "t", F.col("n").alias("m")), ["known", "t"]) \
+        .groupBy("asked", "known", "n", "m").agg(F.count(F.lit(1)).alias("i"))
+    return inter.select("asked", "known", (F.col("i") / (F.col("n") + F.col("m") - F.col("i"))).alias("jac")).where(F.col("jac") >= threshold)
+
+
+def lookup_mapping(sets: DataFrame, learned: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Exact layout match (confidence 1), else the most similar header set (Jaccard ≥ threshold), else none.
+
+    Exports of one system repeat the same headers, so sets are compared once however many uploads and
+    learned mappings have them; of the mappings with one set, the earliest stands for all.
+    """
+    names, earliest = F.array_sort(F.array_distinct("headers")), F.min(F.struct("saved_at", "fingerprint"))
+    digest = F.sha2(F.to_json("headers"), 256)
+    layout = ["filename", "digest", "column_count", "row_count"]
+    u = sets.withColumn("headers", names).withColumn("digest", digest)
+    e = learned.withColumn("headers", names).withColumn("digest", digest)
+
+    exact = e.groupBy(*layout).agg(earliest.alias("exact"))
+    known = e.groupBy("digest").agg(F.first("headers").alias("headers"), earliest.alias("first"))
+    asked = u.groupBy("digest").agg(F.first("headers").alias("headers"))
+    best = F.min_by(F.struct("first.fingerprint", "jac"), F.struct(-F.col("jac"), F.col("first")))
+    similar = similar_sets(asked, known, threshold).join(known.select(F.col("digest").alias("known"), "first"), "known") \
+        .groupBy(F.col("asked").alias("digest")).agg(best.alias("s"))
+    out = u.select("upload_id", *layout).join(exact, layout, "left").join(similar, "digest", "left")
+    found = F.col("exact").isNotNull()
+    match = F.when(found, "exact").when(F.col("s").isNotNull(), "similar").otherwise("none")
+    return out.select("upload_id", match.alias("match"), F.coalesce("exact.fingerprint", "s.fingerprint").alias("fingerprint"),
+                      F.when(found, 1.0).otherwise(F.coalesce(F.col("s.jac"), F.lit(0.0))).cast("double").alias("confidence"))
 
 
 def combined_suggestions(by_name: DataFrame, by_values: DataFrame) -> DataFrame:

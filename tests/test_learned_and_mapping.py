@@ -118,6 +118,19 @@ def test_lookup_exact_similar_none(spark):
     assert got[3] == ("none", None, 0.0)
 
 
+def test_equal_header_sets_are_compared_once(spark):
+    """Made-up layouts: 40 uploads and 30 learned mappings share two sets of headers."""
+    heads = [["user", "door", "time", "result"], ["user", "door", "time", "result", "note"]]
+    sets = spark.createDataFrame([(i, f"u{i}.csv", heads[i % 2][::-1], 4 + i % 2, i) for i in range(40)],
+                                 "upload_id bigint, filename string, headers array<string>, column_count int, row_count bigint")
+    learnt = spark.createDataFrame([(f"fp{i:02}", dt.datetime(2024, 4, 1 + i // 4), f"e{i}.csv", heads[0], 4, i) for i in range(30, 0, -1)],
+                                   "fingerprint string, saved_at timestamp_ntz, filename string, headers array<string>, column_count int, row_count bigint")
+    got = {r["upload_id"]: (r["match"], r["fingerprint"], r["confidence"]) for r in mapping.lookup_mapping(sets, learnt).collect()}
+    assert got == {i: ("similar", "fp01", 0.8 if i % 2 else 1.0) for i in range(40)}
+    distinct = spark.createDataFrame([("a", heads[0]), ("b", heads[1])], "digest string, headers array<string>")
+    assert sorted(map(tuple, mapping.similar_sets(distinct, distinct.where("digest = 'a'")).collect())) == [("a", "a", 1.0), ("b", "a", 0.8)]
+
+
 def test_naive_bayes_predicts_confirmed_labels(spark):
     classes, weights = mapping.train_header_model(_history(spark))
     heads = spark.createDataFrame([(1, 0, "User"), (1, 1, "door_id"), (1, 2, "zzz")],
