@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from badgeworks.operators import anomalies, mapping, queries, security, text, trends
-from badgeworks.operators.clean import canonical_events
+from badgeworks.operators.clean import canonical_events, quality_score
 from badgeworks.sources import uploads as U
 from tests.events_fixture import raw_frame
 
@@ -99,3 +99,11 @@ def test_door_look_ups(spark):
         .withColumns({"required_clearance": F.lit(1), "is_active": F.lit(True)})
     assert sorted((r["lookup"], r["door_id"]) for r in queries.look_up_doors(doors, "FAC001").collect()) == \
         [("critical", "D1"), ("critical", "D3"), ("facility", "D1"), ("facility", "D2")]
+
+
+def test_repeated_rows_are_found_without_moving_whole_rows(spark):
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("", "ab", 0.0), (None, "ab", 0.0), (None, "ab", 0.0), ("n", None, None), (None, "n", None)]
+    score = quality_score(spark.createDataFrame(rows, "x string, y string, z double"))
+    assert score.select("rows", "missing_cells", "repeated_rows").first() == (8, 6, 2)
+    plan = score._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(x" not in plan and "hashpartitioning(row" in plan
