@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
-from badgeworks.functions.ordering import with_previous, with_sequence
+from badgeworks.functions.ordering import with_close_previous
 from badgeworks.functions.stats import values_at, with_scalars, z_star
 
 FINDING_COLUMNS = [
@@ -169,18 +169,20 @@ def log_gaps(ev: DataFrame, over_hours: float = 6.0) -> DataFrame:
         F.lit(0.6).alias("confidence"))
 
 
-def _person_gaps(ev: DataFrame) -> DataFrame:
-    g = with_previous(ev.select("person_id", "timestamp", "event_id", "door_id"), "person_id", ["door_id"])
+def person_gaps(ev: DataFrame, within_seconds: float) -> DataFrame:
+    """Events less than `within_seconds` after the same person's previous one, with the gap and the door before."""
+    g = with_close_previous(ev.select("person_id", "timestamp", "event_id", "door_id"), "person_id", ["door_id"], within_seconds)
     return g.withColumn("gap_us", E.micros("timestamp") - E.micros("prev_timestamp"))
 
 
 def rapid_attempts(ev: DataFrame, within_seconds: float = 30.0, min_gaps: int = 1,
-                   severity: str = "high", confidence: float = 0.9) -> DataFrame:
+                   severity: str = "high", confidence: float = 0.9, gaps: DataFrame | None = None) -> DataFrame:
     """People with gaps strictly under `within_seconds` between consecutive attempts.
 
-    Presets: main (1 gap, high, 0.9) and `enhanced` (min_gaps=2, high, 0.8).
+    Presets: main (1 gap, high, 0.9) and `enhanced` (min_gaps=2, high, 0.8). `gaps` are the `person_gaps` of
+    the events, where they are known for at least that time.
     """
-    g = _person_gaps(ev).groupBy("person_id").agg(
+    g = (person_gaps(ev, within_seconds) if gaps is None else gaps).groupBy("person_id").agg(
         E.count_where(F.col("gap_us") < int(within_seconds * 1e6)).alias("rapid_count"))
     return g.where(F.col("rapid_count") >= min_gaps).select(
         "person_id", "rapid_count", F.lit(severity).alias("severity"), F.lit(confidence).alias("confidence"))
@@ -188,16 +190,22 @@ def rapid_attempts(ev: DataFrame, within_seconds: float = 30.0, min_gaps: int =
 
 def rapid_summary(ev: DataFrame, within_seconds: float = 60.0) -> DataFrame:
     """Events and people with a gap under `within_seconds` to their previous event."""
-    g = _person_gaps(ev).where(F.col("gap_us") < int(within_seconds * 1e6))
-    return g.agg(F.count(F.lit(1)).alias("events"), F.count_distinct("person_id").alias("people"))
+    return person_gaps(ev, within_seconds).agg(F.count(F.lit(1)).alias("events"), F.count_distinct("person_id").alias("people"))
 
 
+#: Name, seconds between two doors, changes to exceed, severity and confidence.
 DOOR_HOPPING_PRESETS = [("main", 5 * 60, 3, "medium", 0.8), ("rapid_sequence", 60, 2, "low", 0.5)]
 
 
-def door_hopping(ev: DataFrame) -> DataFrame:
-    """People switching doors rapidly, under the main and rapid-sequence presets."""
-    g = _person_gaps(ev)
+HOPPING_SECONDS = max(seconds for _, seconds, *_ in DOOR_HOPPING_PRESETS)
+
+
+def door_hopping(ev: DataFrame, gaps: DataFrame | None = None) -> DataFrame:
+    """People switching doors rapidly, under the main and rapid-sequence presets.
+
+    `gaps` are the `person_gaps` of the events within HOPPING_SECONDS, where they are known.
+    """
+    g = person_gaps(ev, HOPPING_SECONDS) if gaps is None else gaps
     change = F.col("door_id").isNotNull() & F.col("prev_door_id").isNotNull() & (F.col("door_id") != F.col("prev_door_id"))
     aggs = [E.count_where(change & (F.col("gap_us") < secs * 1_000_000)).alias(name)
             for name, secs, _, _, _ in DOOR_HOPPING_PRESETS]
@@ -216,15 +224,25 @@ def location_diversity(ev: DataFrame) -> DataFrame:
     return p.select("person_id", "doors", F.lit("low").alias("severity"), F.lit(0.7).alias("confidence"))
 
 
+def _person_hours(ev: DataFrame) -> DataFrame:
+    """Events `n` of each person in each clock hour."""
+    return ev.where(F.col("person_id").isNotNull()).groupBy("person_id", E.hour_start().alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def pattern_drift(ev: DataFrame, min_events: int = 10, split: float = 0.7) -> DataFrame:
-    """People whose recent hour-of-day histogram drifts from their earlier one (Hellinger affinity < 0.5)."""
-    rows = with_sequence(ev.select("person_id", "timestamp", "event_id"), "person_id")
-    n = rows.groupBy("person_id").agg(F.count(F.lit(1)).alias("events")).where(F.col("events") >= min_events)
-    n = n.withColumn("s", F.floor(F.lit(split) * F.col("events").cast("double")))
-    r = rows.join(n, "person_id")
-    ph = r.groupBy("person_id", E.hour().alias("h")).agg(
-        F.count_if(F.col("seq") <= F.col("s")).alias("a"), F.count_if(F.col("seq") > F.col("s")).alias("b"),
-        F.first("s").alias("s"), F.first("events").alias("events"))
+    """People whose recent hour-of-day histogram drifts from their earlier one (Hellinger affinity < 0.5).
+
+    All events of a clock hour fall into the same bin, so counts by person and clock hour tell how many of
+    them are among the earlier ones; single events need no order.
+    """
+    ph = _person_hours(ev)
+    person = Window.partitionBy("person_id")
+    before = person.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)  # one row per active hour of a person
+    ph = ph.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("events", F.sum("n").over(person)) \
+        .where(F.col("events") >= min_events).withColumn("s", F.floor(F.lit(split) * F.col("events").cast("double")))
+    earlier = F.greatest(F.lit(0), F.least(F.col("n"), F.col("s") - F.col("before")))
+    ph = ph.groupBy("person_id", F.hour("hour_start").alias("h")).agg(
+        F.sum(earlier).alias("a"), F.sum(F.col("n") - earlier).alias("b"), F.first("s").alias("s"), F.first("events").alias("events"))
     p = F.col("a") / F.col("s")
     q = F.col("b") / (F.col("events") - F.col("s"))
     ph = ph.withColumn("d2", F.pow(F.sqrt(p) - F.sqrt(q), 2))
@@ -276,9 +294,8 @@ def device_malfunctions(ev: DataFrame) -> DataFrame:
 def tailgating(ev: DataFrame, within_seconds: float = 30.0) -> DataFrame:
     """Granted entries strictly less than `within_seconds` after the previous granted entry at the door."""
     g = ev.where(E.is_granted() & F.col("door_id").isNotNull()).select("door_id", "timestamp", "event_id", "person_id")
-    g = with_previous(g, "door_id", [])
-    gap = (E.micros("timestamp") - E.micros("prev_timestamp"))
-    g = g.withColumn("gap_seconds", gap / 1e6).where(gap < int(within_seconds * 1e6))
+    g = with_close_previous(g, "door_id", [], within_seconds)
+    g = g.withColumn("gap_seconds", (E.micros("timestamp") - E.micros("prev_timestamp")) / 1e6)
     return g.select("event_id", "door_id", "person_id", "gap_seconds", F.lit("medium").alias("severity"),
                     F.lit(0.6).alias("confidence"))
 
@@ -301,8 +318,7 @@ def routine_breaks(ev: DataFrame, min_events: int = 7, min_days: int = 3, recent
 
 def activity_bursts(ev: DataFrame) -> DataFrame:
     """Person-hours with more than 5 × the person's mean over active hours and more than 10 events."""
-    ph = ev.where(F.col("person_id").isNotNull()).groupBy("person_id", E.hour_start().alias("hour_start")) \
-        .agg(F.count(F.lit(1)).alias("events"))
+    ph = _person_hours(ev).withColumnRenamed("n", "events")
     ph = ph.withColumn("person_mean", F.avg("events").over(Window.partitionBy("person_id")))
     ph = ph.where((F.col("events") > 5 * F.col("person_mean")) & (F.col("events") > 10))
     return ph.select("person_id", "hour_start", "events", "person_mean", F.lit("medium").alias("severity"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from badgeworks.functions.ordering import _slice, sessionized, with_previous, with_sequence
+from badgeworks.functions.ordering import _slice, sessionized, with_close_previous, with_previous, with_sequence
 from badgeworks.functions.stats import quantiles, values_at
 from badgeworks.operators import anomalies, behavior, clean, queries
 from tests.events_fixture import raw_frame
@@ -57,6 +57,38 @@ def test_a_busy_key_equals_plain_windows(busy):
     assert {i: (previous[i], place[i], *runs[i]) for i in previous} == expected
 
 
+@pytest.mark.parametrize("seconds", [30, 7000])
+def test_close_previous_rows_equal_all_previous_rows_that_are_close(busy, seconds):
+    gap = F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(F.col("prev_timestamp").cast("timestamp"))
+    columns = ["event_id", "prev_event_id", "prev_odd"]
+    expected = with_previous(busy, "k", ["odd"]).where(gap < seconds * 1_000_000).select(*columns).collect()
+    found = with_close_previous(busy, "k", ["odd"], seconds)
+    assert expected and sorted(found.select(*columns).collect()) == sorted(expected)
+
+
+def test_pattern_drift_equals_the_histograms_of_ordered_events(busy):
+    """Made-up people whose later events come at other hours; one of them swipes many times in the hour of the split."""
+    ev = busy.where("k < 40").select("event_id", F.concat(F.lit("p"), "k").alias("person_id"), "timestamp")
+    late = F.expr("CASE WHEN person_id = 'p0' AND timestamp > '2023-11-20' THEN date_trunc('day', timestamp) ELSE timestamp END").cast("timestamp_ntz")
+    ev = ev.withColumn("timestamp", late).cache()
+    hours = {}
+    for r in ev.orderBy("timestamp", "event_id").collect():
+        hours.setdefault(r["person_id"], []).append(r["timestamp"].hour)
+    expected = {}
+    for person, all_hours in hours.items():
+        n, s = len(all_hours), math.floor(0.7 * len(all_hours))
+        if n >= 5:
+            a, b = all_hours[:s], all_hours[s:]
+            expected[person] = 1 - math.sqrt(0.5 * sum((math.sqrt(a.count(h) / s) - math.sqrt(b.count(h) / (n - s))) ** 2 for h in range(24)))
+    found = {r["person_id"]: r["similarity"] for r in anomalies.pattern_drift(ev, min_events=5).collect()}
+    assert found and found == pytest.approx({p: v for p, v in expected.items() if v < 0.5})
+
+
+def test_one_shuffle_finds_close_previous_rows(busy):
+    plan = with_close_previous(busy, "k", [], 30)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_a_busy_key_is_spread_over_the_tasks(busy):
     dealt = busy.withColumn("_slice", _slice("timestamp")).repartition(8, "k", "_slice")
     sizes = sorted(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect())
