@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from badgeworks.functions import events as E
-from badgeworks.functions.ordering import with_previous
+from badgeworks.functions.ordering import with_close_previous
 from badgeworks.operators import anomalies, security, sites
 from badgeworks.sources import saves
 
@@ -22,8 +21,7 @@ TICKETS_SCHEMA = "ticket_id string, event_id string, anomalies array<string>, fa
 
 def event_anomalies(ev: DataFrame, people: DataFrame, doors: DataFrame, since: str) -> DataFrame:
     """One row per event and kind of anomaly. Doors count as odd from `since` on."""
-    again = with_previous(ev.select("person_id", "timestamp", "event_id"), "person_id", []) \
-        .where(E.micros("timestamp") - E.micros("prev_timestamp") < 30_000_000)
+    again = with_close_previous(ev.select("person_id", "timestamp", "event_id"), "person_id", [], 30.0)
     forced = F.col("entry_without_badge") | ((F.col("door_held_open_time") > 30) & (F.col("door_held_open_time") < 9999))
     found = [anomalies.tailgating(ev), again, security.clearance_breaches(ev, people, doors), sites.unaccompanied_visitors(ev, people, doors),
              sites.odd_door_visits(ev, people, since), ev.where(forced)]
