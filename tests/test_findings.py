@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from badgeworks.operators import anomalies, logs
 from badgeworks.operators.clean import canonical_events
-from badgeworks.plans import detection
+from badgeworks.plans import detection, store
 from badgeworks.tables import RAW_EVENT_SCHEMA
+from tests.events_fixture import raw_frame
 
 DAY = dt.datetime(2024, 2, 5)  # a Monday
 
@@ -47,6 +48,19 @@ def test_findings_are_shared_until_the_events_change(ev, tmp_path, monkeypatch):
     assert len(runs) == 3
 
 
+def test_hourly_features_are_kept_for_the_detectors(ev):
+    assert "Aggregate" not in detection.hourly(ev)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_report_cleans_the_events_once(spark, tmp_path, monkeypatch):
+    runs = []
+    clean = detection.canonical
+    for module in (detection, store):
+        monkeypatch.setattr(module, "canonical", lambda *a: runs.append(1) or clean(*a))
+    raw_frame(spark, 60).write.parquet(str(tmp_path / "access_events.parquet"))
+    assert store.export_report(spark, str(tmp_path)).count() == 4 and len(runs) == 1
+
+
 def test_digest_tells_where_a_null_stands(spark, tmp_path):
     rows = [spark.createDataFrame([r], "a string, b string") for r in (("x", None), (None, "x"))]
     assert len({detection.stored(r, str(tmp_path / str(i)))[1] for i, r in enumerate(rows)}) == 2
