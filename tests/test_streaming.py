@@ -48,6 +48,18 @@ def test_stream_ingest_equals_batch(spark, feed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_writes_few_files_for_each_date(spark, feed):
+    """Without merging of small partitions, every task of the last shuffle holds some rows of every date."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = tempfile.mkdtemp(prefix="store-")
+        ingest.merge_batch(spark, spark.createDataFrame(feed[0], RAW_EVENT_SCHEMA), 0, store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [[f for f in names if f.endswith(".parquet")] for _, _, names in os.walk(store)]
+    assert max(map(len, files)) == 1
+
+
 def test_earlier_copy_in_a_later_batch_wins(spark):
     row = next(r for r in raw_rows(50, seed=4) if None not in r[:2])
     day, folder = dt.timedelta(days=1), tempfile.mkdtemp(prefix="feed-")
