@@ -160,6 +160,16 @@ def test_mixture_meets_its_targets(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_places_are_those_of_the_mixed_documents(docs, none):
+    first = {}
+    for place, row in enumerate(mixing.mixed_documents(docs).collect(), 1):
+        first.setdefault(row["doc_id"], place)
+    plan = mixing.training_order(mixing.mix_sources(docs)).collect()
+    assert len(plan) == docs.count() and first == {r["doc_id"]: r["place"] for r in plan if r["place"]}
+    assert all((r["place"] is None) == (r["taken"] == 0) for r in plan)
+    assert mixing.training_order(mixing.mix_sources(none)).count() == 0
+
+
 def test_mixture_does_not_depend_on_the_order_of_repeated_ids(spark):
     rows = [(i % 3, "word " * (i + 1) + f"t{i}", "web" if i % 2 else None) for i in range(24)]  # made-up texts, eight for each id
 
