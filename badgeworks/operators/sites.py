@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from badgeworks.functions import events as E
+from badgeworks.session import scratch_path
 
 CONTACT_SECONDS = 30
+#: About how many contacts one task counts.
+CONTACTS_PER_TASK = 500_000
 DORMANT_DAYS = 30
 
 
@@ -107,23 +110,33 @@ def door_contacts(ev: DataFrame, within_seconds: int = CONTACT_SECONDS) -> DataF
     """Pairs of people who enter the same door strictly less than `within_seconds` apart, and how often.
 
     Entries are joined by door and time slot, each with its own slot and the next, so a busy door is spread over
-    as many groups as it has slots, and no group outgrows what passes a door in that time.
+    as many groups as it has slots, and no group outgrows what passes a door in that time. Contacts grow faster than
+    entries where doors get busier, so their number, known from the entries in each slot, sets that of the tasks that
+    count them.
     """
     width = within_seconds * 1_000_000
     entries = ev.where(E.is_granted() & F.col("person_id").isNotNull() & F.col("door_id").isNotNull()) \
         .select("door_id", "person_id", "timestamp", "event_id", E.micros("timestamp").alias("at"))
+    spark = ev.sparkSession
+    path = scratch_path(spark, "entries")
+    entries.write.parquet(path)
+    entries = spark.read.schema(entries.schema).parquet(path)
     slot = F.floor(F.col("at") / width)
+    # An entry meets about as many others as its slot holds.
+    expected = entries.groupBy("door_id", slot.alias("slot")).agg(F.count("*").alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + expected // CONTACTS_PER_TASK)
     earlier = entries.select("door_id", F.explode(F.array(slot, slot + 1)).alias("slot"), F.struct("at", "event_id", "person_id", "timestamp").alias("a"))
     later = entries.select("door_id", slot.alias("slot"), F.struct("at", "event_id", "person_id").alias("b"))
     ordered = (F.col("a.at") < F.col("b.at")) | ((F.col("a.at") == F.col("b.at")) & (F.col("a.event_id") < F.col("b.event_id")))
     met = earlier.join(later, ["door_id", "slot"]).where(
         ordered & (F.col("b.at") - F.col("a.at") < width) & (F.col("a.person_id") != F.col("b.person_id")))
-    return met.groupBy(F.least("a.person_id", "b.person_id").alias("person_a"), F.greatest("a.person_id", "b.person_id").alias("person_b"),
-                       "door_id", F.to_date("a.timestamp").alias("contact_date")) \
-        .agg(F.count("*").alias("contacts"), F.min("a.timestamp").alias("first_time"), F.max("a.timestamp").alias("last_time")) \
-        .groupBy("person_a", "person_b").agg(
-            F.sum("contacts").alias("contacts"), F.count_distinct("door_id").alias("doors"), F.count_distinct("contact_date").alias("dates"),
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    return met.select(F.least("a.person_id", "b.person_id").alias("person_a"), F.greatest("a.person_id", "b.person_id").alias("person_b"),
+                      "door_id", "a.timestamp") \
+        .repartition(tasks, "person_a", "person_b").groupBy("person_a", "person_b").agg(
+            F.count("*").alias("contacts"), F.size(F.collect_set("door_id")).cast("long").alias("doors"),
+            F.size(F.collect_set(F.to_date("timestamp"))).cast("long").alias("dates"),
+            F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+
 
 
 def access_review(ev: DataFrame, people: DataFrame, doors: DataFrame, dormant_days: int = DORMANT_DAYS) -> DataFrame:

@@ -85,6 +85,16 @@ def test_contacts_equal_all_pairs_at_one_busy_door(spark):
     assert got == {pair: (len(ts), min(ts), max(ts)) for pair, ts in near.items()}
 
 
+def test_more_contacts_are_counted_by_more_tasks(spark, monkeypatch):
+    # Forty people pass one door in the same second, so all 780 pairs meet.
+    swipes = [(f"e{i}", at("12:00:00"), f"p{i}", "lobby", "Granted") for i in range(40)]
+    ev = spark.createDataFrame(swipes, "event_id string, timestamp timestamp_ntz, person_id string, door_id string, access_result string")
+    monkeypatch.setattr(sites, "CONTACTS_PER_TASK", 50)
+    met = sites.door_contacts(ev)
+    assert met.rdd.getNumPartitions() == 1 + 40 * 40 // 50
+    assert met.count() == met.where("contacts = 1 AND doors = 1 AND dates = 1").count() == 780
+
+
 def test_review_gives_everybody_one_status(tables):
     ev, people, doors, _ = tables
     got = {r["person_id"]: (r["events"], r["critical_doors"], r["status"]) for r in sites.access_review(ev, people.where("person_id != 'cid'"), doors).collect()}
