@@ -47,14 +47,15 @@ def with_close_previous(df: DataFrame, key: str, carry: list[str], seconds: floa
     """The rows that come less than `seconds` after the previous row of their key, with `prev_<c>` as in `with_previous`.
 
     A row also goes to the later slices that begin within `seconds` of it. So each slice holds every previous row that
-    counts, the rows are shuffled once, and no summaries of slices are needed.
+    counts, the rows are shuffled once, and no summaries of slices are needed. They are sorted by a hash of key and
+    slice first, because keys that begin alike are slow to compare.
     """
     ts, tie = order
     cols = list(dict.fromkeys([ts, tie, *carry]))
     width = int(seconds * 1_000_000)
     last = F.floor((E.micros(ts) + width) / (SLICE_SECONDS * 1_000_000))
     rows = df.where(F.col(key).isNotNull()).withColumn("_slice", F.explode(F.sequence(_slice(ts), last)))
-    w = Window.partitionBy(key, "_slice").orderBy(ts, tie)
+    w = Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice").orderBy(ts, tie)
     out = rows.withColumn("_previous", F.lag(F.struct(*cols)).over(w)) \
         .where((F.col("_slice") == _slice(ts)) & (E.micros(ts) - E.micros(F.col("_previous")[ts]) < width))
     return out.select("*", *[F.col("_previous")[c].alias(prefix + c) for c in cols]).drop("_previous", "_slice")
